@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placesync.functions.columns import split_list_or_empty
+from placesync.functions import columns as fn
 from placesync.jobs.params import APPLY_DAY, FIRST_FEED_DAY, LAST_FEED_DAY, RUN_DATE, RUN_TS, largest_id
+from placesync.jobs import snapshot as snapshot_sql
 from placesync.jobs.snapshot import flat_table
 from placesync.operators import checks, joins, merges, projections
 from placesync.plans import quarantine, reports, sync
@@ -43,7 +44,7 @@ FROM place_changes
 def split_list_or_empty(spark: SparkSession, root: str) -> DataFrame:
     """Each change row's alternate names as an array, never NULL."""
     c = Tables(spark, root).place_changes
-    return c.select("geonameid", "feed_date", split_list_or_empty("alternatenames").alias("names"))
+    return c.select("geonameid", "feed_date", fn.split_list_or_empty("alternatenames").alias("names"))
 
 
 def quarantine_bad_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -236,3 +237,78 @@ def daily_sync_raw(spark: SparkSession, root: str) -> DataFrame:
 def daily_sync_serving(spark: SparkSession, root: str) -> DataFrame:
     """The flat serving table after every pending feed day, applied in order."""
     return _sync(spark, root, "serving").table
+
+
+# One serving day in SQL: {target} is the serving table, {day} the feed day,
+# {start_after} the id high-water mark. Rows whose elevation, dem or
+# modification cannot be typed are left out before the newest row is chosen.
+SERVING_DAY_SQL_TEMPLATE = """
+WITH target AS ({target}),
+dels AS (SELECT geonameid FROM place_deletes WHERE feed_date = DATE '{day}'),
+kept AS (SELECT * FROM target WHERE geonameid IS NULL OR geonameid NOT IN (SELECT geonameid FROM dels)),
+good AS (
+  SELECT * FROM place_changes
+  WHERE feed_date = DATE '{day}'
+    AND (elevation IS NULL OR (regexp_full_match(elevation, ' *[+-]?[0-9]+ *')
+                               AND TRY_CAST(trim(elevation) AS INTEGER) IS NOT NULL))
+    AND (dem IS NULL OR (regexp_full_match(dem, ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(dem) AS INTEGER) IS NOT NULL))
+    AND (modification IS NULL OR (regexp_full_match(modification, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                  AND TRY_CAST(modification AS DATE) IS NOT NULL))),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY geonameid
+      ORDER BY modification DESC NULLS FIRST, name DESC NULLS FIRST, asciiname DESC NULLS FIRST,
+               alternatenames DESC NULLS FIRST, latitude DESC NULLS FIRST, longitude DESC NULLS FIRST,
+               feature_class DESC NULLS FIRST, feature_code DESC NULLS FIRST, country_code DESC NULLS FIRST,
+               cc2 DESC NULLS FIRST, admin1_code DESC NULLS FIRST, admin2_code DESC NULLS FIRST,
+               admin3_code DESC NULLS FIRST, admin4_code DESC NULLS FIRST, population DESC NULLS FIRST,
+               elevation DESC NULLS FIRST, dem DESC NULLS FIRST, timezone DESC NULLS FIRST) AS rn
+    FROM good) x WHERE rn = 1),
+delta AS (
+  SELECT geonameid, name AS city, country_code AS country, timezone, population,
+         CAST(printf('%.14e', latitude) AS DECIMAL(38,18)) AS latitude,
+         CAST(printf('%.14e', longitude) AS DECIMAL(38,18)) AS longitude,
+         country_code,
+         CASE WHEN alternatenames IS NULL OR alternatenames = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(alternatenames, ',') END AS alternate_city_names,
+         {region} AS region
+  FROM latest l),
+updated AS (
+  SELECT k.id, d.city, d.country, COALESCE(d.timezone, 'UTC') AS timezone, d.population, d.latitude, d.longitude,
+         d.country_code, d.alternate_city_names, k.inserted_at, k.updated_at, d.region, k.geonameid
+  FROM kept k JOIN delta d ON d.geonameid = k.geonameid),
+untouched AS (
+  SELECT * FROM kept k WHERE k.geonameid IS NULL OR k.geonameid NOT IN (SELECT geonameid FROM delta)),
+inserted AS (
+  SELECT {start_after} + row_number() OVER (ORDER BY d.geonameid) AS id, d.city, d.country, d.timezone,
+         d.population, d.latitude, d.longitude, d.country_code, d.alternate_city_names,
+         TIMESTAMP '{run_ts}' AS inserted_at, TIMESTAMP '{run_ts}' AS updated_at, d.region, d.geonameid
+  FROM delta d WHERE d.geonameid NOT IN (SELECT geonameid FROM kept WHERE geonameid IS NOT NULL))
+SELECT * FROM untouched UNION ALL SELECT * FROM updated UNION ALL SELECT * FROM inserted
+"""
+
+# The region of a change row: the bare first-level code, or its resolved name.
+BARE_REGION_SQL = "l.admin1_code"
+NAMED_REGION_SQL = """COALESCE(
+    (SELECT a2.name FROM admin2_codes a2
+     WHERE a2.code = l.country_code || '.' || l.admin1_code || '.' || l.admin2_code),
+    (SELECT a1.name FROM admin1_codes a1 WHERE a1.code = l.country_code || '.' || l.admin1_code),
+    l.admin1_code)"""
+
+_FLAT_MAX_ID_SQL = f"(SELECT max(id) FROM ({snapshot_sql.FLATTEN_SNAPSHOT_SQL}) f)"
+
+APPLY_SERVING_CHANGES_SQL = SERVING_DAY_SQL_TEMPLATE.format(
+    target=snapshot_sql.FLATTEN_SNAPSHOT_SQL, day=APPLY_DAY, start_after=_FLAT_MAX_ID_SQL, run_ts=RUN_TS,
+    region=BARE_REGION_SQL,
+)
+APPLY_SERVING_CHANGES_NAMED_SQL = SERVING_DAY_SQL_TEMPLATE.format(
+    target=snapshot_sql.FLATTEN_SNAPSHOT_SQL, day=APPLY_DAY, start_after=_FLAT_MAX_ID_SQL, run_ts=RUN_TS,
+    region=NAMED_REGION_SQL,
+)
+UPSERT_COLUMNS_SQL = SERVING_DAY_SQL_TEMPLATE.replace(
+    "WHERE feed_date = DATE '{day}'),\nkept", "WHERE FALSE),\nkept"
+).format(
+    target=snapshot_sql.FLATTEN_SNAPSHOT_SQL, day=APPLY_DAY, start_after=_FLAT_MAX_ID_SQL, run_ts=RUN_TS,
+    region=BARE_REGION_SQL,
+)

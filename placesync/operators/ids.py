@@ -21,11 +21,16 @@ def assign_ids(
     start_after: int = 0,
     id_col: str = "id",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add `id_col` = `start_after` + rank of `key` ascending (1 for the smallest).
 
     Keys must be unique and not NULL. Only the key column is read for sizing.
+    When the caller knows the input has at most `rows_per_bucket` rows (such as
+    one day's new keys), the rows are numbered in one bucket without sizing.
     """
+    if known_rows is not None and known_rows <= rows_per_bucket:
+        return df.withColumn(id_col, F.lit(start_after) + F.row_number().over(Window.orderBy(F.col(key))))
     stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or not stats["n"]:
         return df.withColumn(id_col, F.lit(None).cast("long"))

@@ -71,7 +71,9 @@ def unresolved_places(
     return rest.join(resolving, F.col(code) == resolving["__c"], "left_anti")
 
 
-def delete_by_keys(target: DataFrame, keys: DataFrame, on: str = "geonameid", bounded: bool = True) -> DataFrame:
+def delete_by_keys(
+    target: DataFrame, keys: DataFrame, on: str = "geonameid", bounded: bool = True, known_rows: int | None = None
+) -> DataFrame:
     """Remove target rows whose key is listed; unknown or repeated keys are harmless.
 
     Rows with a NULL key stay. A day's delete list is small next to the table,
@@ -79,7 +81,7 @@ def delete_by_keys(target: DataFrame, keys: DataFrame, on: str = "geonameid", bo
     """
     k = keys.select(F.col(on).alias("__del")).where(F.col("__del").isNotNull()).distinct()
     if bounded:
-        k = bounded_broadcast(k)
+        k = bounded_broadcast(k, known_rows=known_rows)
     return target.join(k, F.col(on) == k["__del"], "left_anti")
 
 

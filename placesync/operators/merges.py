@@ -26,13 +26,15 @@ def require_unique_key(df: DataFrame, key: str, what: str = "source") -> DataFra
     )
 
 
-def upsert_rows(target: DataFrame, source: DataFrame, key: str = "geonameid") -> DataFrame:
+def upsert_rows(
+    target: DataFrame, source: DataFrame, key: str = "geonameid", known_rows: int | None = None
+) -> DataFrame:
     """Insert new keys and replace every other column of existing ones, NULLs included.
 
     There is no version check: the source row always wins. A source that
     repeats a key fails the query, as a conflicting upsert would.
     """
-    src = bounded_broadcast(require_unique_key(source.select(*target.columns), key))
+    src = bounded_broadcast(require_unique_key(source.select(*target.columns), key), known_rows=known_rows)
     keys = src.select(F.col(key).alias("__k"))
     return target.join(keys, F.col(key) == keys["__k"], "left_anti").unionByName(src)
 
@@ -43,6 +45,7 @@ def upsert_columns(
     key: str,
     set_columns: Mapping[str, Column],
     prepare_inserts: Callable[[DataFrame], DataFrame],
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Update `set_columns` of existing keys and insert the other source rows.
 
@@ -50,9 +53,9 @@ def upsert_columns(
     columns; NULL results overwrite old values (the match flag, not the
     value, decides). Other target columns, such as ids and timestamps, are
     kept. `prepare_inserts` turns new source rows into full target rows.
-    The source must hold one row per key.
+    The source must hold one row per key; `known_rows` bounds its size.
     """
-    src = bounded_broadcast(source)
+    src = bounded_broadcast(source, known_rows=known_rows)
     hit = src.select(
         F.col(key).alias("__k"), F.lit(True).alias("__hit"), *[e.alias(f"__new_{c}") for c, e in set_columns.items()]
     )

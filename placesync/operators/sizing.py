@@ -20,8 +20,17 @@ from placesync.session import ensure_checkpoint_dir
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Checkpoint `df` and hint a broadcast if it has at most `max_rows` rows."""
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None
+) -> DataFrame:
+    """Hint a broadcast of `df` if it has at most `max_rows` rows.
+
+    `known_rows` is an upper bound the caller already holds (such as the row
+    count of the day's input, from one aggregate over all days); without it
+    `df` is checkpointed and counted.
+    """
+    if known_rows is not None:
+        return F.broadcast(df) if known_rows <= max_rows else df
     ensure_checkpoint_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     n = stored.limit(max_rows + 1).count()

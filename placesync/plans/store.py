@@ -82,5 +82,6 @@ class TableStore:
         row = [(name, last_synced, table_path, max_issued_id, now)]
         self.spark.createDataFrame(row, STORE_STATE_SCHEMA).coalesce(1).write.mode("append").parquet(self.state_path)
 
-    def read(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+    def read(self, path: str, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)

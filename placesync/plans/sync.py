@@ -21,7 +21,9 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+import threading
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from placesync.functions.columns import most_specific_name, to_coordinate
@@ -34,7 +36,7 @@ from placesync.plans.flatten import run_timestamp
 from placesync.plans.incremental import DEFAULT_FEED, DEFAULT_LAST_SYNCED, pending_changes
 from placesync.plans.quarantine import split_quarantine
 from placesync.plans.store import TableStore
-from placesync.schemas import PLACE_COLUMNS, SERVING_COLUMNS
+from placesync.schemas import PLACE_COLUMNS, PLACE_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA
 from placesync.sources.sinks import write_new
 
 log = logging.getLogger(__name__)
@@ -62,10 +64,22 @@ def newest_changes(changes: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- raw
 
 
-def apply_raw_changes(places: DataFrame, mods: DataFrame, deletes: DataFrame) -> DataFrame:
-    """One day on the raw table: upsert the newest row per key, then delete."""
+def day_bounds(mods: DataFrame, deletes: DataFrame) -> tuple[int, int]:
+    """Row counts of one day's modification and delete rows (upper bounds of derived sets)."""
+    return mods.count(), deletes.count()
+
+
+def apply_raw_changes(
+    places: DataFrame, mods: DataFrame, deletes: DataFrame, bounds: tuple[int, int] | None = None
+) -> DataFrame:
+    """One day on the raw table: upsert the newest row per key, then delete.
+
+    `bounds` are the day's (modification, delete) row counts when known.
+    """
+    n_mods, n_dels = bounds if bounds is not None else day_bounds(mods, deletes)
     newest = newest_changes(mods).select(*PLACE_COLUMNS)
-    return delete_by_keys(upsert_rows(places.select(*PLACE_COLUMNS), newest, "geonameid"), deletes)
+    upserted = upsert_rows(places.select(*PLACE_COLUMNS), newest, "geonameid", known_rows=n_mods)
+    return delete_by_keys(upserted, deletes, known_rows=n_dels)
 
 
 # ----------------------------------------------------------------------- serving
@@ -103,6 +117,21 @@ class ServingDay:
     table: DataFrame
     inserts: DataFrame
     quarantined: DataFrame
+    issued: Observation
+
+    def max_issued_id(self, written: DataFrame | None = None, wait_seconds: float = 60.0) -> int | None:
+        """Largest id issued by this day, observed while the table was written.
+
+        If the metric does not arrive, it is computed from the written table.
+        """
+        got: dict = {}
+        t = threading.Thread(target=lambda: got.update(self.issued.get), daemon=True)
+        t.start()
+        t.join(wait_seconds)
+        if "max_id" in got:
+            return got["max_id"]
+        source = written if written is not None else self.inserts
+        return source.agg(F.max("id")).first()[0]
 
 
 def apply_serving_day(
@@ -113,23 +142,28 @@ def apply_serving_day(
     run_ts: datetime | str,
     admin1: DataFrame | None = None,
     admin2: DataFrame | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> ServingDay:
     """One day on the serving table; see `apply_serving_changes`."""
-    kept = delete_by_keys(serving.select(*SERVING_COLUMNS), deletes)
+    n_mods, n_dels = bounds if bounds is not None else day_bounds(mods, deletes)
+    kept = delete_by_keys(serving.select(*SERVING_COLUMNS), deletes, known_rows=n_dels)
     good, bad = split_quarantine(mods)
     delta = serving_delta(newest_changes(good), admin1, admin2)
     ts = run_timestamp(run_ts)
     sets = {c: F.col(c) for c in UPDATED_COLUMNS}
     sets["timezone"] = F.coalesce(F.col("timezone"), F.lit("UTC"))
     captured: dict[str, DataFrame] = {}
+    issued = Observation()
 
     def inserts(new: DataFrame) -> DataFrame:
-        rows = assign_ids(new, "geonameid", start_after).withColumns({"inserted_at": ts, "updated_at": ts})
+        rows = assign_ids(new, "geonameid", start_after, known_rows=n_mods).withColumns(
+            {"inserted_at": ts, "updated_at": ts}
+        )
         captured["inserts"] = rows
-        return rows
+        return rows.observe(issued, F.max("id").alias("max_id"))
 
-    table = upsert_columns(kept, delta, "geonameid", sets, inserts)
-    return ServingDay(table.select(*SERVING_COLUMNS), captured["inserts"], bad)
+    table = upsert_columns(kept, delta, "geonameid", sets, inserts, known_rows=n_mods)
+    return ServingDay(table.select(*SERVING_COLUMNS), captured["inserts"], bad, issued)
 
 
 def apply_serving_changes(
@@ -140,6 +174,7 @@ def apply_serving_changes(
     run_ts: datetime | str,
     admin1: DataFrame | None = None,
     admin2: DataFrame | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """One day on the serving table: deletes, then the newest valid change per key.
 
@@ -149,7 +184,7 @@ def apply_serving_changes(
     run time, and their time zone as is. With `admin1`/`admin2` the region is
     resolved to a name instead of the bare first-level code.
     """
-    return apply_serving_day(serving, mods, deletes, start_after, run_ts, admin1, admin2).table
+    return apply_serving_day(serving, mods, deletes, start_after, run_ts, admin1, admin2, bounds).table
 
 
 # --------------------------------------------------------------------- the fold
@@ -166,6 +201,7 @@ class SyncResult:
 
 
 DayHook = Callable[[date, str], None]
+DayApplier = Callable[..., "int | None"]
 
 
 def _plan_days(state: DataFrame, feed_days: DataFrame, run_date, catch_up: bool, feed: str, default: date):
@@ -173,15 +209,19 @@ def _plan_days(state: DataFrame, feed_days: DataFrame, run_date, catch_up: bool,
     return [(r["feed_date"], r["status"]) for r in rows]
 
 
-def _days_with_rows(changes: DataFrame, deletes: DataFrame, days: list[date]) -> set[date]:
+def rows_per_day(changes: DataFrame, deletes: DataFrame, days: list[date]) -> dict[date, tuple[int, int]]:
+    """(modification rows, delete rows) of each listed day that has any, in one aggregate."""
     if not days:
-        return set()
+        return {}
     wanted = F.col("feed_date").isin([str(d) for d in days])
-    present = changes.select("feed_date").where(wanted).union(deletes.select("feed_date").where(wanted)).distinct()
-    return {r["feed_date"] for r in present.collect()}
+    tagged = changes.where(wanted).select("feed_date", F.lit(1).alias("m"), F.lit(0).alias("d")).unionByName(
+        deletes.where(wanted).select("feed_date", F.lit(0).alias("m"), F.lit(1).alias("d"))
+    )
+    counts = tagged.groupBy("feed_date").agg(F.sum("m").alias("m"), F.sum("d").alias("d")).collect()
+    return {r["feed_date"]: (int(r["m"]), int(r["d"])) for r in counts}
 
 
-def _start(store: TableStore, feed: str, base_path: str, state: DataFrame, default: date, with_ids: bool):
+def start_state(store: TableStore, feed: str, base_path: str, state: DataFrame, default: date, with_ids: bool):
     """Current (day, table, high-water id) of the feed, seeding the store on first use."""
     cur = store.current(feed)
     if cur is not None:
@@ -194,6 +234,43 @@ def _start(store: TableStore, feed: str, base_path: str, state: DataFrame, defau
     return seeded, base_path, hw
 
 
+def apply_pending_day(
+    store: TableStore,
+    feed: str,
+    table: str,
+    day: date,
+    current_path: str,
+    hw: int | None,
+    mods: DataFrame,
+    deletes: DataFrame,
+    bounds: tuple[int, int] | None,
+    apply_day: DayApplier,
+    with_ids: bool,
+    on_table_written: DayHook | None = None,
+) -> tuple[str, int | None]:
+    """Apply one ready day and record it; returns the new (table path, high-water id).
+
+    `bounds` are the day's row counts, None when it has no rows; such a day
+    only advances the state. A folder for the day that an
+    interrupted run wrote but never recorded is recorded as it is, so the day
+    is not applied twice. Otherwise the day's table is written to a new folder
+    and then its state row is recorded.
+    """
+    path = store.version_path(table, day.isoformat())
+    if bounds is None:
+        path = current_path
+    elif store.is_complete(path):
+        log.warning("feed day %s was written but not recorded; recording it", day)
+        if with_ids:
+            hw = max(hw or 0, store.read(path).agg(F.max("id")).first()[0] or 0)
+    else:
+        hw = apply_day(store.read(current_path), mods, deletes, hw, day, path, bounds)
+        if on_table_written is not None:
+            on_table_written(day, path)
+    store.record(feed, day, path, hw)
+    return path, hw
+
+
 def daily_sync(
     store: TableStore,
     base_path: str,
@@ -202,7 +279,7 @@ def daily_sync(
     state: DataFrame,
     feed_days: DataFrame,
     run_date: date | str,
-    apply_day: Callable[[DataFrame, DataFrame, DataFrame, int | None, date, str], int | None],
+    apply_day: DayApplier,
     table: str,
     catch_up: bool = True,
     missing_ok: bool = False,
@@ -214,18 +291,15 @@ def daily_sync(
     """Fold the pending days onto the table published in `store`.
 
     For each pending day in date order: a day that never landed stops the run
-    (or is skipped with `missing_ok`); a day with no rows only advances the
-    state; otherwise the day's table is written to a new folder and then the
-    state row that publishes it is recorded. A folder written by an earlier,
-    interrupted run for the next day is found and recorded without applying
-    the day again. Days at or before the state are never applied, so a rerun
-    changes nothing.
+    (or is skipped with `missing_ok`); a ready day goes through
+    `apply_pending_day`. Days at or before the state are never applied, so a
+    rerun changes nothing.
     """
     spark = changes.sparkSession
-    last, current_path, hw = _start(store, feed, base_path, state, default, with_ids)
+    last, current_path, hw = start_state(store, feed, base_path, state, default, with_ids)
     recorded = spark.createDataFrame([(feed, last)], "name string, last_synced date")
     plan = _plan_days(recorded, feed_days, run_date, catch_up, feed, default)
-    busy = _days_with_rows(changes, deletes, [d for d, s in plan if s == "ready"])
+    busy = rows_per_day(changes, deletes, [d for d, s in plan if s == "ready"])
     result = SyncResult(table=store.read(current_path), last_synced=last, max_issued_id=hw)
     for day, status in plan:
         if status == "missing":
@@ -236,25 +310,42 @@ def daily_sync(
             log.warning("feed day %s never landed; stopping before it", day)
             result.missing = day
             break
-        path = store.version_path(table, day.isoformat())
-        if day not in busy:
-            path = current_path
-        elif store.is_complete(path):
-            log.warning("feed day %s was written but not recorded; recording it", day)
-            if with_ids:
-                hw = max(hw or 0, store.read(path).agg(F.max("id")).first()[0] or 0)
-        else:
-            hw = apply_day(store.read(current_path), day_rows(changes, day), day_rows(deletes, day), hw, day, path)
-            if on_table_written is not None:
-                on_table_written(day, path)
-        store.record(feed, day, path, hw)
-        current_path, last = path, day
+        current_path, hw = apply_pending_day(
+            store, feed, table, day, current_path, hw, day_rows(changes, day), day_rows(deletes, day),
+            busy.get(day), apply_day, with_ids, on_table_written,
+        )
+        last = day
         result.applied.append(day)
     result.table = store.read(current_path)
     result.last_synced, result.max_issued_id = last, hw
     return result
 
 
+def raw_day_applier() -> DayApplier:
+    """Applies one day with the raw rule and writes the day's table."""
+
+    def apply_day(table, mods, dels, hw, day, path, bounds):
+        write_new(apply_raw_changes(table, mods, dels, bounds), path, overwrite=True)
+        return hw
+
+    return apply_day
+
+
+def serving_day_applier(
+    store: TableStore, run_ts: datetime | str, admin1: DataFrame | None = None, admin2: DataFrame | None = None
+) -> DayApplier:
+    """Applies one day with the serving rule, storing quarantined rows beside the table."""
+
+    def apply_day(table, mods, dels, hw, day, path, bounds):
+        out = apply_serving_day(table, mods, dels, hw, run_ts, admin1, admin2, bounds)
+        out.quarantined.write.mode("overwrite").parquet(store.version_path("quarantine", day.isoformat()))
+        write_new(out.table, path, overwrite=True)
+        issued = out.max_issued_id(store.read(path))
+        return max(hw, issued) if issued is not None else hw
+
+    return apply_day
+
+
 def daily_sync_raw(
     store: TableStore,
     base_path: str,
@@ -266,13 +357,8 @@ def daily_sync_raw(
     **options,
 ) -> SyncResult:
     """Bring the raw places table up to date, one pending day at a time."""
-
-    def apply_day(table, mods, dels, hw, day, path):
-        write_new(apply_raw_changes(table, mods, dels), path, overwrite=True)
-        return hw
-
     return daily_sync(
-        store, base_path, changes, deletes, state, feed_days, run_date, apply_day, "places", **options
+        store, base_path, changes, deletes, state, feed_days, run_date, raw_day_applier(), "places", **options
     )
 
 
@@ -295,14 +381,7 @@ def daily_sync_serving(
     the state, so the id of a deleted row is never reused. Quarantined change
     rows of each day are written beside the day's table.
     """
-
-    def apply_day(table, mods, dels, hw, day, path):
-        out = apply_serving_day(table, mods, dels, hw, run_ts, admin1, admin2)
-        out.quarantined.write.mode("overwrite").parquet(store.version_path("quarantine", day.isoformat()))
-        write_new(out.table, path, overwrite=True)
-        issued = out.inserts.agg(F.max("id")).first()[0]
-        return max(hw, issued) if issued is not None else hw
-
+    applier = serving_day_applier(store, run_ts, admin1, admin2)
     return daily_sync(
-        store, base_path, changes, deletes, state, feed_days, run_date, apply_day, "serving", with_ids=True, **options
+        store, base_path, changes, deletes, state, feed_days, run_date, applier, "serving", with_ids=True, **options
     )
