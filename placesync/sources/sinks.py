@@ -20,6 +20,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[tuple[str, str, int]]:
+    """(path, name, length) of the files in `folder` matching a glob `pattern`."""
+    p, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/{pattern}")
+    statuses = fs.globStatus(p) or []
+    return [(str(st.getPath()), st.getPath().getName(), int(st.getLen())) for st in statuses if st.isFile()]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Parquet folder was fully committed."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -31,9 +38,15 @@ def write_new(df: DataFrame, path: str, overwrite: bool = False) -> str:
     return path
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    p, fs = _hadoop_path(spark, path)
+    return str(fs.makeQualified(p)).rstrip("/")
+
+
 def _reads_from(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/").removeprefix("file:")
-    return any(f.removeprefix("file:").startswith(target + "/") for f in df.inputFiles())
+    spark = df.sparkSession
+    target = _qualified(spark, path)
+    return any(_qualified(spark, f).startswith(target + "/") for f in df.inputFiles())
 
 
 def replace_table(df: DataFrame, path: str) -> str:
