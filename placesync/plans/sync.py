@@ -21,9 +21,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-import threading
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placesync.functions.columns import most_specific_name, to_coordinate
@@ -117,21 +115,15 @@ class ServingDay:
     table: DataFrame
     inserts: DataFrame
     quarantined: DataFrame
-    issued: Observation
 
-    def max_issued_id(self, written: DataFrame | None = None, wait_seconds: float = 60.0) -> int | None:
-        """Largest id issued by this day, observed while the table was written.
 
-        If the metric does not arrive, it is computed from the written table.
-        """
-        got: dict = {}
-        t = threading.Thread(target=lambda: got.update(self.issued.get), daemon=True)
-        t.start()
-        t.join(wait_seconds)
-        if "max_id" in got:
-            return got["max_id"]
-        source = written if written is not None else self.inserts
-        return source.agg(F.max("id")).first()[0]
+def max_issued_id(written: DataFrame, start_after: int) -> int | None:
+    """Largest id above `start_after` in a written table (None if none was issued).
+
+    The pushed-down `id > start_after` filter lets Parquet statistics skip the
+    row groups of old rows, so this reads little more than the new rows.
+    """
+    return written.where(F.col("id") > F.lit(start_after)).agg(F.max("id")).first()[0]
 
 
 def apply_serving_day(
@@ -153,17 +145,16 @@ def apply_serving_day(
     sets = {c: F.col(c) for c in UPDATED_COLUMNS}
     sets["timezone"] = F.coalesce(F.col("timezone"), F.lit("UTC"))
     captured: dict[str, DataFrame] = {}
-    issued = Observation()
 
     def inserts(new: DataFrame) -> DataFrame:
         rows = assign_ids(new, "geonameid", start_after, known_rows=n_mods).withColumns(
             {"inserted_at": ts, "updated_at": ts}
         )
         captured["inserts"] = rows
-        return rows.observe(issued, F.max("id").alias("max_id"))
+        return rows
 
     table = upsert_columns(kept, delta, "geonameid", sets, inserts, known_rows=n_mods)
-    return ServingDay(table.select(*SERVING_COLUMNS), captured["inserts"], bad, issued)
+    return ServingDay(table.select(*SERVING_COLUMNS), captured["inserts"], bad)
 
 
 def apply_serving_changes(
@@ -340,7 +331,7 @@ def serving_day_applier(
         out = apply_serving_day(table, mods, dels, hw, run_ts, admin1, admin2, bounds)
         out.quarantined.write.mode("overwrite").parquet(store.version_path("quarantine", day.isoformat()))
         write_new(out.table, path, overwrite=True)
-        issued = out.max_issued_id(store.read(path))
+        issued = max_issued_id(store.read(path), hw)
         return max(hw, issued) if issued is not None else hw
 
     return apply_day

@@ -44,9 +44,12 @@ log = logging.getLogger(__name__)
 OPS = ("upsert", "delete", "fetch")
 
 
-def read_table_stream(spark: SparkSession, folder: str, file_glob: str, schema) -> DataFrame:
-    """Stream the Parquet files under `folder` whose names match `file_glob`."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
+def read_table_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None) -> DataFrame:
+    """Stream the Parquet files arriving in `folder` (only names matching `file_glob` if given)."""
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
 
 
 def tagged_stream(changes: DataFrame, deletes: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -162,10 +165,13 @@ def start_stream_sync(
     return writer.start()
 
 
-def stream_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Streams of `place_changes`, `place_deletes` and `feed_days` stored under `folder`."""
-    return (
-        read_table_stream(spark, folder, "place_changes*.parquet", CHANGE_SCHEMA),
-        read_table_stream(spark, folder, "place_deletes*.parquet", DELETE_SCHEMA),
-        read_table_stream(spark, folder, "feed_days*.parquet", FEED_DAYS_SCHEMA),
-    )
+def stream_tables(spark: SparkSession, folder: str, per_table_folders: bool = False):
+    """Streams of `place_changes`, `place_deletes` and `feed_days` under `folder`.
+
+    Either each table arrives as files `<folder>/<table>*.parquet`, or, with
+    `per_table_folders=True`, as files in the folder `<folder>/<table>`.
+    """
+    tables = (("place_changes", CHANGE_SCHEMA), ("place_deletes", DELETE_SCHEMA), ("feed_days", FEED_DAYS_SCHEMA))
+    if per_table_folders:
+        return tuple(read_table_stream(spark, f"{folder}/{name}", schema) for name, schema in tables)
+    return tuple(read_table_stream(spark, folder, schema, f"{name}*.parquet") for name, schema in tables)
