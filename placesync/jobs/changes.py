@@ -217,15 +217,17 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _sync(spark: SparkSession, root: str, kind: str) -> sync.SyncResult:
+def _sync(spark: SparkSession, root: str, kind: str, collapse: bool = False) -> sync.SyncResult:
     t = Tables(spark, root)
     store = TableStore(spark, new_work_dir(spark, f"daily_sync_{kind}"))
     if kind == "raw":
         base = write_new(t.places, store.version_path("places", "base"))
-        return sync.daily_sync_raw(store, base, t.place_changes, t.place_deletes, t.sync_state, t.feed_days, RUN_DATE)
+        return sync.daily_sync_raw(
+            store, base, t.place_changes, t.place_deletes, t.sync_state, t.feed_days, RUN_DATE, collapse=collapse
+        )
     base = write_new(flat_table(spark, root), store.version_path("serving", "base"))
     return sync.daily_sync_serving(
-        store, base, t.place_changes, t.place_deletes, t.sync_state, t.feed_days, RUN_DATE, RUN_TS
+        store, base, t.place_changes, t.place_deletes, t.sync_state, t.feed_days, RUN_DATE, RUN_TS, collapse=collapse
     )
 
 
@@ -239,6 +241,16 @@ def daily_sync_serving(spark: SparkSession, root: str) -> DataFrame:
     return _sync(spark, root, "serving").table
 
 
+def daily_sync_raw_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """As `daily_sync_raw`, with the backlog applied in one pass and one table rewrite."""
+    return _sync(spark, root, "raw", collapse=True).table
+
+
+def daily_sync_serving_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """As `daily_sync_serving`, with the backlog applied in one pass and one table rewrite."""
+    return _sync(spark, root, "serving", collapse=True).table
+
+
 # One serving day in SQL: {target} is the serving table, {day} the feed day,
 # {start_after} the id high-water mark. Rows whose elevation, dem or
 # modification cannot be typed are left out before the newest row is chosen.

@@ -96,7 +96,9 @@ UPDATED_COLUMNS = (
 )
 
 
-def serving_delta(changes: DataFrame, admin1: DataFrame | None = None, admin2: DataFrame | None = None) -> DataFrame:
+def serving_delta(
+    changes: DataFrame, admin1: DataFrame | None = None, admin2: DataFrame | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Change rows in serving form with decimal coordinates.
 
     The region is the bare first-level code, or with lookups given, the most
@@ -106,7 +108,7 @@ def serving_delta(changes: DataFrame, admin1: DataFrame | None = None, admin2: D
     if admin1 is not None and admin2 is not None:
         changes = lookup(lookup(changes, admin1, admin1_key(), alias="__a1name"), admin2, admin2_key(), alias="__a2name")
         region = most_specific_name("__a2name", "__a1name", "admin1_code")
-    delta = project_delta(changes, region, keep=())
+    delta = project_delta(changes, region, keep=keep)
     return delta.withColumns({"latitude": to_coordinate("latitude"), "longitude": to_coordinate("longitude")})
 
 
@@ -193,6 +195,7 @@ class SyncResult:
 
 DayHook = Callable[[date, str], None]
 DayApplier = Callable[..., "int | None"]
+SpanApplier = Callable[..., "int | None"]
 
 
 def _plan_days(state: DataFrame, feed_days: DataFrame, run_date, catch_up: bool, feed: str, default: date):
@@ -278,6 +281,7 @@ def daily_sync(
     default: date = DEFAULT_LAST_SYNCED,
     with_ids: bool = False,
     on_table_written: DayHook | None = None,
+    apply_span: SpanApplier | None = None,
 ) -> SyncResult:
     """Fold the pending days onto the table published in `store`.
 
@@ -285,6 +289,10 @@ def daily_sync(
     (or is skipped with `missing_ok`); a ready day goes through
     `apply_pending_day`. Days at or before the state are never applied, so a
     rerun changes nothing.
+
+    With `apply_span` (a backlog catch-up), all applicable days are applied in
+    one pass and one table is written and recorded for the last of them; the
+    result equals the day-by-day fold.
     """
     spark = changes.sparkSession
     last, current_path, hw = start_state(store, feed, base_path, state, default, with_ids)
@@ -292,6 +300,37 @@ def daily_sync(
     plan = _plan_days(recorded, feed_days, run_date, catch_up, feed, default)
     busy = rows_per_day(changes, deletes, [d for d, s in plan if s == "ready"])
     result = SyncResult(table=store.read(current_path), last_synced=last, max_issued_id=hw)
+    if apply_span is not None:
+        todo = []
+        for day, status in plan:
+            if status == "missing":
+                if missing_ok:
+                    result.skipped.append(day)
+                    continue
+                log.warning("feed day %s never landed; stopping before it", day)
+                result.missing = day
+                break
+            todo.append(day)
+        busy_days = [d for d in todo if d in busy]
+        if todo:
+            path = store.version_path(table, todo[-1].isoformat())
+            if busy_days and store.is_complete(path):
+                log.warning("feed days up to %s were written but not recorded; recording them", todo[-1])
+                if with_ids:
+                    hw = max(hw or 0, store.read(path).agg(F.max("id")).first()[0] or 0)
+            elif busy_days:
+                bound = sum(m + d for m, d in (busy[x] for x in busy_days))
+                hw = apply_span(store.read(current_path), changes, deletes, busy_days, hw, path, bound)
+                if on_table_written is not None:
+                    on_table_written(todo[-1], path)
+            else:
+                path = current_path
+            store.record(feed, todo[-1], path, hw)
+            current_path, last = path, todo[-1]
+            result.applied.extend(todo)
+        result.table = store.read(current_path)
+        result.last_synced, result.max_issued_id = last, hw
+        return result
     for day, status in plan:
         if status == "missing":
             if missing_ok:
@@ -322,6 +361,34 @@ def raw_day_applier() -> DayApplier:
     return apply_day
 
 
+def raw_span_applier() -> SpanApplier:
+    """Applies a span of days in one pass with the raw rule."""
+    from placesync.plans.catchup import catch_up_raw
+
+    def apply_span(table, changes, deletes, days, hw, path, bound):
+        write_new(catch_up_raw(table, changes, deletes, days, bound), path, overwrite=True)
+        return hw
+
+    return apply_span
+
+
+def serving_span_applier(
+    store: TableStore, run_ts: datetime | str, admin1: DataFrame | None = None, admin2: DataFrame | None = None
+) -> SpanApplier:
+    """Applies a span of days in one pass with the serving rule."""
+    from placesync.plans.catchup import catch_up_serving
+
+    def apply_span(table, changes, deletes, days, hw, path, bound):
+        out, _, bad = catch_up_serving(table, changes, deletes, days, hw, run_ts, admin1, admin2, bound)
+        label = f"{days[0].isoformat()}_{days[-1].isoformat()}"
+        bad.write.mode("overwrite").parquet(store.version_path("quarantine", label))
+        write_new(out, path, overwrite=True)
+        issued = max_issued_id(store.read(path), hw)
+        return max(hw, issued) if issued is not None else hw
+
+    return apply_span
+
+
 def serving_day_applier(
     store: TableStore, run_ts: datetime | str, admin1: DataFrame | None = None, admin2: DataFrame | None = None
 ) -> DayApplier:
@@ -347,9 +414,14 @@ def daily_sync_raw(
     run_date: date | str,
     **options,
 ) -> SyncResult:
-    """Bring the raw places table up to date, one pending day at a time."""
+    """Bring the raw places table up to date, one pending day at a time.
+
+    `collapse=True` applies a backlog of days in one pass (one table rewrite).
+    """
+    span = raw_span_applier() if options.pop("collapse", False) else None
     return daily_sync(
-        store, base_path, changes, deletes, state, feed_days, run_date, raw_day_applier(), "places", **options
+        store, base_path, changes, deletes, state, feed_days, run_date, raw_day_applier(), "places",
+        apply_span=span, **options,
     )
 
 
@@ -373,6 +445,8 @@ def daily_sync_serving(
     rows of each day are written beside the day's table.
     """
     applier = serving_day_applier(store, run_ts, admin1, admin2)
+    span = serving_span_applier(store, run_ts, admin1, admin2) if options.pop("collapse", False) else None
     return daily_sync(
-        store, base_path, changes, deletes, state, feed_days, run_date, applier, "serving", with_ids=True, **options
+        store, base_path, changes, deletes, state, feed_days, run_date, applier, "serving", with_ids=True,
+        apply_span=span, **options,
     )

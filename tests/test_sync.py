@@ -100,3 +100,33 @@ def test_ids_are_never_reused(spark, small_root):
     out = changes.daily_sync_serving(spark, small_root)
     assert out.select("id").distinct().count() == out.count()
     assert out.where(F.col("id").isNull()).count() == 0
+
+
+def _collapsed(spark, root, kind):
+    t = Tables(spark, root)
+    store = TableStore(spark, new_work_dir(spark, f"collapse-{kind}"))
+    if kind == "raw":
+        base = write_new(t.places, store.version_path("places", "base"))
+        return sync.daily_sync_raw(
+            store, base, t.place_changes, t.place_deletes, t.sync_state, t.feed_days, "2026-04-30", collapse=True
+        )
+    base = write_new(snapshot.flat_table(spark, root), store.version_path("serving", "base"))
+    return sync.daily_sync_serving(
+        store, base, t.place_changes, t.place_deletes, t.sync_state, t.feed_days, "2026-04-30", RUN_TS, collapse=True
+    )
+
+
+def test_collapsed_raw_catch_up_equals_fold(spark, small_root):
+    out = _collapsed(spark, small_root, "raw")
+    assert out.last_synced.isoformat() == "2026-03-29"
+    _same(out.table, _fold_raw(duck_for(small_root)))
+
+
+def test_collapsed_serving_catch_up_equals_fold(spark, small_root):
+    out = _collapsed(spark, small_root, "serving")
+    assert out.last_synced.isoformat() == "2026-03-29"
+    _same(out.table, _fold_serving(duck_for(small_root)))
+
+
+def test_collapsed_serving_catch_up_equals_fold_at_larger_scale(spark, root):
+    _same(_collapsed(spark, root, "serving").table, _fold_serving(duck_for(root)))
