@@ -27,14 +27,23 @@ def require_unique_key(df: DataFrame, key: str, what: str = "source") -> DataFra
 
 
 def upsert_rows(
-    target: DataFrame, source: DataFrame, key: str = "geonameid", known_rows: int | None = None
+    target: DataFrame,
+    source: DataFrame,
+    key: str = "geonameid",
+    known_rows: int | None = None,
+    unique_source: bool = False,
 ) -> DataFrame:
     """Insert new keys and replace every other column of existing ones, NULLs included.
 
     There is no version check: the source row always wins. A source that
-    repeats a key fails the query, as a conflicting upsert would.
+    repeats a key fails the query, as a conflicting upsert would. With
+    `unique_source` the caller's plan already yields one row per key (such as
+    a newest-row-per-key window), and the check and its shuffle are left out.
     """
-    src = bounded_broadcast(require_unique_key(source.select(*target.columns), key), known_rows=known_rows)
+    src = source.select(*target.columns)
+    if not unique_source:
+        src = require_unique_key(src, key)
+    src = bounded_broadcast(src, known_rows=known_rows)
     keys = src.select(F.col(key).alias("__k"))
     return target.join(keys, F.col(key) == keys["__k"], "left_anti").unionByName(src)
 

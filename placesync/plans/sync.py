@@ -72,11 +72,17 @@ def apply_raw_changes(
 ) -> DataFrame:
     """One day on the raw table: upsert the newest row per key, then delete.
 
-    `bounds` are the day's (modification, delete) row counts when known.
+    `mods` and `deletes` are one feed day's rows. Within a day the newest row
+    per (key, day) is the newest row per key, so the window keys on the place
+    alone and its output needs no separate unique-key check (one shuffle of
+    the day's rows instead of two). `bounds` are the day's (modification,
+    delete) row counts when known.
     """
     n_mods, n_dels = bounds if bounds is not None else day_bounds(mods, deletes)
-    newest = newest_changes(mods).select(*PLACE_COLUMNS)
-    upserted = upsert_rows(places.select(*PLACE_COLUMNS), newest, "geonameid", known_rows=n_mods)
+    newest = latest_per_key(mods, ["geonameid"], "modification").select(*PLACE_COLUMNS)
+    upserted = upsert_rows(
+        places.select(*PLACE_COLUMNS), newest, "geonameid", known_rows=n_mods, unique_source=True
+    )
     return delete_by_keys(upserted, deletes, known_rows=n_dels)
 
 
