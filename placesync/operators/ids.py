@@ -5,16 +5,39 @@
 buckets of about `rows_per_bucket` rows, rows are numbered inside each bucket,
 and each bucket is offset by the running total of the bucket sizes. The result
 equals `start_after + row_number() OVER (ORDER BY key)`.
+
+Bucket edges are approximate quantiles of the key, not an even split of its
+range, so keys crowded into a narrow part of the range still spread over
+many buckets. Any edges give exact ids, since the bucket number only has to
+grow with the key; the quantiles only keep the buckets even.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
 
 
+def key_buckets(df: DataFrame, key: str, n: int, rows_per_bucket: int) -> DataFrame:
+    """Add `__bucket`, a number that grows with `key`, about `rows_per_bucket` rows each.
+
+    The edges are approximate quantiles of the key (one pass over the key
+    column; their count, n / rows_per_bucket, is small). Each bucket holds its
+    share of rows within a quarter bucket, however the keys are spread.
+    """
+    k = -(-n // rows_per_bucket)
+    if k <= 1:
+        return df.withColumn("__bucket", F.lit(0).cast("long"))
+    probs = [i / k for i in range(1, k)]
+    edges = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * k))))
+    splits = [float("-inf"), *edges, float("inf")]
+    out = Bucketizer(splits=splits, inputCol=key, outputCol="__bucket_d").transform(df)
+    return out.withColumn("__bucket", F.col("__bucket_d").cast("long")).drop("__bucket_d")
+
+
 def assign_ids(
     df: DataFrame,
     key: str = "geonameid",
@@ -31,15 +54,10 @@ def assign_ids(
     """
     if known_rows is not None and known_rows <= rows_per_bucket:
         return df.withColumn(id_col, F.lit(start_after) + F.row_number().over(Window.orderBy(F.col(key))))
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or not stats["n"]:
+    n = df.select(key).count()
+    if not n:
         return df.withColumn(id_col, F.lit(None).cast("long"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    # Width such that an even spread of keys gives about rows_per_bucket per bucket;
-    # the number of buckets is then about n / rows_per_bucket, a bounded count.
-    width = max(1, -(-(hi - lo + 1) * rows_per_bucket // n))
-    bucket = ((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long")
-    keyed = df.withColumn("__bucket", bucket)
+    keyed = key_buckets(df, key, n, rows_per_bucket)
     sizes = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
     running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__bucket", F.coalesce(F.sum("__size").over(running), F.lit(0)).alias("__offset"))

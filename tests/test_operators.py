@@ -33,6 +33,19 @@ def test_assign_ids_many_buckets_are_contiguous(spark):
     assert [r[0] for r in got] == list(range(101, 5101))
 
 
+def test_assign_ids_crowded_keys_spread_over_buckets(spark):
+    # nearly every key sits at the low end of a wide range, and a few far above
+    crowded = spark.range(0, 3000).select(F.col("id").alias("geonameid"))
+    far = spark.createDataFrame([(10**12 + i,) for i in range(5)], "geonameid long")
+    keys = crowded.unionByName(far).repartition(5)
+    sizes = ids.key_buckets(keys, "geonameid", 3005, 100).groupBy("__bucket").count().collect()
+    assert len(sizes) >= 20
+    assert max(r["count"] for r in sizes) <= 200
+    out = ids.assign_ids(keys, "geonameid", 7, rows_per_bucket=100)
+    got = [tuple(r) for r in out.orderBy("geonameid").collect()]
+    assert got == [(g, 8 + i) for i, g in enumerate([*range(3000), *(10**12 + i for i in range(5))])]
+
+
 def test_unresolved_places_ignores_repeats_in_level5(spark):
     places = _place(spark, [(1, "XU", "98", None), (2, "XU", "99", None), (3, "XU", "01", None)])
     a1 = spark.createDataFrame([("XU.01", "One", "one", 1)], ADMIN_SCHEMA)
