@@ -67,3 +67,38 @@ def assign_ids(
         .withColumn(id_col, F.lit(start_after) + F.col("__offset") + F.row_number().over(within))
         .drop("__bucket", "__offset")
     )
+
+
+def assign_ids_by_group(
+    df: DataFrame,
+    group: str,
+    key: str = "geonameid",
+    start_after: int = 0,
+    id_col: str = "id",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    known_rows: int | None = None,
+) -> DataFrame:
+    """Add `id_col` = `start_after` + rank of (`group`, `key`) ascending.
+
+    `key` is unique within a group (such as a place within a feed day). Rows
+    are numbered inside (group, key bucket) cells, so a group holding most of
+    the rows is still spread over many tasks; the cell sizes (groups times
+    buckets, a small table) give the offsets. Under `rows_per_bucket` known
+    rows there is one bucket per group.
+    """
+    if known_rows is not None and known_rows <= rows_per_bucket:
+        keyed = df.withColumn("__bucket", F.lit(0).cast("long"))
+    else:
+        n = df.select(key).count()
+        if not n:
+            return df.withColumn(id_col, F.lit(None).cast("long"))
+        keyed = key_buckets(df, key, n, rows_per_bucket)
+    sizes = keyed.groupBy(group, "__bucket").agg(F.count(F.lit(1)).alias("__size"))
+    running = Window.orderBy(group, "__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "__bucket", F.coalesce(F.sum("__size").over(running), F.lit(0)).alias("__offset"))
+    within = Window.partitionBy(group, "__bucket").orderBy(F.col(key))
+    return (
+        keyed.join(F.broadcast(offsets), [group, "__bucket"])
+        .withColumn(id_col, F.lit(start_after) + F.col("__offset") + F.row_number().over(within))
+        .drop("__bucket", "__offset")
+    )

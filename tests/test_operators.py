@@ -46,6 +46,17 @@ def test_assign_ids_crowded_keys_spread_over_buckets(spark):
     assert got == [(g, 8 + i) for i, g in enumerate([*range(3000), *(10**12 + i for i in range(5))])]
 
 
+def test_assign_ids_by_group_follows_group_then_key(spark):
+    # one day holds most rows; a key may come back on a later day
+    rows = [(dt.date(2026, 3, 2), g) for g in range(0, 900, 3)]
+    rows += [(dt.date(2026, 3, 1), g) for g in (5, 1, 7)] + [(dt.date(2026, 3, 3), g) for g in (3, 0)]
+    df = spark.createDataFrame(rows, "feed_date date, geonameid long").repartition(4)
+    want = [(d, g, 51 + i) for i, (d, g) in enumerate(sorted(rows))]
+    for known in (None, len(rows)):
+        out = ids.assign_ids_by_group(df, "feed_date", "geonameid", 50, rows_per_bucket=40, known_rows=known)
+        assert sorted(tuple(r) for r in out.collect()) == want
+
+
 def test_unresolved_places_ignores_repeats_in_level5(spark):
     places = _place(spark, [(1, "XU", "98", None), (2, "XU", "99", None), (3, "XU", "01", None)])
     a1 = spark.createDataFrame([("XU.01", "One", "one", 1)], ADMIN_SCHEMA)
