@@ -230,6 +230,19 @@ def unresolved_by_country(spark: SparkSession, root: str) -> DataFrame:
     return reports.unresolved_by_country(t.places, t.admin1_codes, t.admin2_codes, t.admin5_codes)
 
 
+UNRESOLVED_BY_CODE_SQL = f"""
+SELECT p.country_code, p.admin1_code, p.country_code || '.' || p.admin1_code AS admin1_key, count(*) AS unresolved
+FROM places p JOIN ({UNRESOLVED_PLACES_SQL}) u ON u.geonameid = p.geonameid
+GROUP BY p.country_code, p.admin1_code
+"""
+
+
+def unresolved_by_code(spark: SparkSession, root: str) -> DataFrame:
+    """Unresolved places per (country code, first-level code): the lookup rows to add."""
+    t = Tables(spark, root)
+    return reports.unresolved_by_code(t.places, t.admin1_codes, t.admin2_codes, t.admin5_codes)
+
+
 ORPHAN_ADMIN2_CODES_SQL = """
 WITH c AS (
   SELECT code,

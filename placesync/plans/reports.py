@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placesync.operators.joins import referenced_keys, unresolved_places
+from placesync.operators.joins import admin1_key, referenced_keys, unresolved_places
 from placesync.operators.sizing import bounded_broadcast
 
 
@@ -27,6 +27,21 @@ def unresolved_by_country(places: DataFrame, admin1: DataFrame, admin2: DataFram
     )
 
 
+def unresolved_by_code(places: DataFrame, admin1: DataFrame, admin2: DataFrame, admin5: DataFrame) -> DataFrame:
+    """Unresolved places per (country code, first-level code), with the dotted key.
+
+    Each group names a first-level lookup row (`admin1_key`) whose absence
+    leaves its places unresolved; NULL codes form their own groups. The count
+    is aggregated map-side, so a large group costs one partial row per task.
+    """
+    return (
+        unresolved_places(places, admin1, admin2, admin5)
+        .groupBy("country_code", "admin1_code")
+        .agg(F.count(F.lit(1)).alias("unresolved"))
+        .select("country_code", "admin1_code", admin1_key().alias("admin1_key"), "unresolved")
+    )
+
+
 def orphan_admin2_codes(admin1: DataFrame, admin2: DataFrame) -> DataFrame:
     """Second-level codes whose parent (text before the last '.') is no first-level code."""
     parent = F.when(
