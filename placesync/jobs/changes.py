@@ -185,6 +185,19 @@ def conflicting_change_keys(spark: SparkSession, root: str) -> DataFrame:
     return reports.conflicting_change_keys(t.place_changes, t.place_deletes)
 
 
+FEATURE_CLASS_CHANGES_SQL = f"""
+SELECT c.geonameid, c.feed_date, c.name, p.feature_class AS old_feature_class, c.feature_class AS new_feature_class
+FROM ({LATEST_PER_KEY_SQL}) c JOIN places p ON p.geonameid = c.geonameid
+WHERE p.feature_class IS DISTINCT FROM c.feature_class
+"""
+
+
+def feature_class_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Places whose feature class a change row moves, to review before they leave a city extract."""
+    t = Tables(spark, root)
+    return reports.feature_class_changes(t.place_changes, t.places)
+
+
 FEED_DAY_SUMMARY_SQL = f"""
 WITH days AS (
   SELECT CAST(d AS DATE) AS feed_date

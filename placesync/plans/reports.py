@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placesync.operators.joins import admin1_key, referenced_keys, unresolved_places
 from placesync.operators.sizing import bounded_broadcast
+from placesync.plans.sync import newest_changes
 
 
 def count_unresolved(places: DataFrame, admin1: DataFrame, admin2: DataFrame, admin5: DataFrame) -> DataFrame:
@@ -82,6 +83,24 @@ def conflicting_change_keys(changes: DataFrame, deletes: DataFrame) -> DataFrame
     return m.join(d, ["geonameid", "feed_date"], "inner")
 
 
+def feature_class_changes(changes: DataFrame, places: DataFrame) -> DataFrame:
+    """Newest change rows per (place, feed day) that move a stored place to another feature class.
+
+    A NULL class on either side counts as a class of its own. Places new to
+    the table are not changes of class. The change rows are reduced to one per
+    place and day (partial top-1 before the shuffle) before they meet the
+    table, so a place changed many times weighs at most one row per day.
+    """
+    newest = newest_changes(changes)
+    stored = places.select(F.col("geonameid").alias("__g"), F.col("feature_class").alias("old_feature_class"))
+    moved = newest.join(stored, F.col("geonameid") == F.col("__g"), "inner").where(
+        ~F.col("old_feature_class").eqNullSafe(F.col("feature_class"))
+    )
+    return moved.select(
+        "geonameid", "feed_date", "name", "old_feature_class", F.col("feature_class").alias("new_feature_class")
+    )
+
+
 def feed_day_summary(changes: DataFrame, deletes: DataFrame, first_day: date | str, last_day: date | str) -> DataFrame:
     """Rows and distinct keys per feed day in both files, every day of the range."""
     days = changes.sparkSession.range(1).select(
