@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placesync.functions import columns as fn
-from placesync.jobs.params import APPLY_DAY, FIRST_FEED_DAY, LAST_FEED_DAY, RUN_DATE, RUN_TS, largest_id
+from placesync.jobs.params import (
+    APPLY_DAY,
+    FIRST_FEED_DAY,
+    LAST_FEED_DAY,
+    RUN_DATE,
+    RUN_TS,
+    STALE_AFTER_DAYS,
+    largest_id,
+)
 from placesync.jobs import snapshot as snapshot_sql
 from placesync.jobs.snapshot import flat_table
 from placesync.operators import checks, joins, merges, projections
@@ -198,6 +206,24 @@ def feature_class_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.feature_class_changes(t.place_changes, t.places)
 
 
+# Typable change rows dated more than STALE_AFTER_DAYS before their feed day.
+STALE_MODIFICATIONS_SQL = f"""
+SELECT geonameid, feed_date, TRY_CAST(modification AS DATE) AS modification_date,
+       datediff('day', TRY_CAST(modification AS DATE), feed_date) AS lag_days
+FROM place_changes
+WHERE (elevation IS NULL OR (regexp_full_match(elevation, ' *[+-]?[0-9]+ *')
+                             AND TRY_CAST(trim(elevation) AS INTEGER) IS NOT NULL))
+  AND (dem IS NULL OR (regexp_full_match(dem, ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(dem) AS INTEGER) IS NOT NULL))
+  AND regexp_full_match(modification, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  AND datediff('day', TRY_CAST(modification AS DATE), feed_date) > {STALE_AFTER_DAYS}
+"""
+
+
+def stale_modifications(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows dated more than a week before their feed day, to watch publisher lag."""
+    return reports.stale_modifications(Tables(spark, root).place_changes, STALE_AFTER_DAYS)
+
+
 FEED_DAY_SUMMARY_SQL = f"""
 WITH days AS (
   SELECT CAST(d AS DATE) AS feed_date

@@ -16,6 +16,8 @@ APPLY_DAY = date(2026, 3, 11)
 # The span of feed days the publisher ships.
 FIRST_FEED_DAY = date(2026, 3, 1)
 LAST_FEED_DAY = date(2026, 4, 29)
+# Change rows dated more than this many days before their feed day count as stale.
+STALE_AFTER_DAYS = 7
 
 
 def largest_id(table: DataFrame, column: str = "id") -> int:

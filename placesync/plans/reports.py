@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placesync.operators.joins import admin1_key, referenced_keys, unresolved_places
 from placesync.operators.sizing import bounded_broadcast
+from placesync.plans.quarantine import split_quarantine, typed_fields
 from placesync.plans.sync import newest_changes
 
 
@@ -101,6 +102,22 @@ def feature_class_changes(changes: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def stale_modifications(changes: DataFrame, max_lag_days: int) -> DataFrame:
+    """Change rows dated more than `max_lag_days` before their feed day, with the lag.
+
+    Only rows whose fields can be typed are judged (the others are
+    quarantined); undated rows have no lag. Every shipped row is reported,
+    repeats included, so the count shows how much of a day arrived late.
+    """
+    good, _ = split_quarantine(changes)
+    lag = F.datediff(F.col("feed_date"), F.col("modification_date"))
+    return (
+        typed_fields(good)
+        .where(lag > F.lit(max_lag_days))
+        .select("geonameid", "feed_date", "modification_date", lag.alias("lag_days"))
+    )
+
+
 def feed_day_summary(changes: DataFrame, deletes: DataFrame, first_day: date | str, last_day: date | str) -> DataFrame:
     """Rows and distinct keys per feed day in both files, every day of the range."""
     days = changes.sparkSession.range(1).select(
