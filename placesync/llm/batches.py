@@ -36,26 +36,31 @@ def add_columns(
     column: str,
     fields: list[T.StructField],
     make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    keep: bool = True,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add `fields`, computed from `column` in Python, batch by batch.
 
     `make` runs once per task and returns the function from the column's values
-    to the new columns. All other columns pass through; a column that has the
-    name of a new one is replaced, as `withColumn` does.
+    to the new columns. Other columns pass through, and so does `column` unless
+    `keep` is false; one that has the name of a new one is replaced, as
+    `withColumn` does.
     """
     new = {f.name for f in fields}
-    keep = [f for f in df.schema.fields if f.name not in new]
-    source = df.select(*[df[f.name] for f in keep], df[column].alias("__in"))
-    names = [f.name for f in keep] + [f.name for f in fields]
+    stay = [f for f in df.schema.fields if f.name not in new and (keep or f.name != column)]
+    names = [f.name for f in stay]
+    at = names.index(column) if column in names else len(stay)
+    source = df.select(*names, *([df[column].alias("__in")] if at == len(stay) else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for part in slices(batch, "__in"):
-                made = compute(part.column("__in"))
-                yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *made], names=names)
+            batch = batch.rename_columns([f"c{i}" for i in range(batch.num_columns)])
+            for part in slices(batch, f"c{at}", max_bytes):
+                made = compute(part.column(at))
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(stay)], *made], names=names + [f.name for f in fields])
 
-    return source.mapInArrow(run, T.StructType([*keep, *fields]))
+    return source.mapInArrow(run, T.StructType([*stay, *fields]))
 
 
 class Scratch:
@@ -70,6 +75,10 @@ class Scratch:
         self.root = new_work_dir(spark, name)
         self._count = 0
 
+    def folder(self, name: str) -> str:
+        """Address of a folder of this run, for files that Spark doesn't write."""
+        return f"{self.root}/{name}"
+
     def store(self, df: DataFrame) -> DataFrame:
         """Write `df` to a new folder and read it back."""
         self._count += 1

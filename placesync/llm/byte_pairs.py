@@ -27,9 +27,9 @@ WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|
 # Unicode white space.
 SPACES = r"\t-\r \x85\xa0  -     　"
 # Distinct words that a task remembers; beyond it starts anew, with the same results.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 # Leaves of all trees that are merged together.
-LEAVES = 1 << 20
+LEAVES = 1 << 17
 NO_PAIR = np.int64(1) << 62
 
 
@@ -216,8 +216,11 @@ def read_vocabulary(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add column `ids`: the token ids of `text`, an empty list for NULL or empty text."""
+def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", keep: bool = True) -> DataFrame:
+    """Add column `ids`: the token ids of `text`, an empty list for NULL or empty text.
+
+    Without `keep`, `text` itself is left out.
+    """
     shared = read_vocabulary(df.sparkSession, vocabulary)
 
     def make():
@@ -230,7 +233,7 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids")
 
         return run
 
-    return add_columns(df, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], make)
+    return add_columns(df, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], make, keep)
 
 
 def decode(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -261,7 +264,7 @@ def encoded_documents(spark: SparkSession, root: str, vocabulary: str | None = N
 
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    return decode(encode(documents, path).drop("text"), path).select(
+    return decode(encode(documents, path, keep=False), path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
