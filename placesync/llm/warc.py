@@ -167,7 +167,7 @@ def write_archives(
                 for row in zip(*[c.to_pylist() for c in part.columns], strict=True):
                     if out is None:
                         path = f"{root}/part-{task.partitionId():05d}-{task.taskAttemptId()}-{len(files)}.warc.gz"
-                        out = system.open_output_stream(path)
+                        out = system.open_output_stream(path, compression=None)
                     for data in page_records(*row, segment_bytes):
                         out.write(data)
                         written += len(data)
