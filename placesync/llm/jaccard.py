@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placesync.llm.batches import Scratch, slices
@@ -31,8 +31,8 @@ from placesync.tables import read_table
 
 SHINGLE_WORDS, PERCENT = 5, 80
 # Shingle hashes that one task handles.
-FRAGMENT_BYTES = 32 << 20
-# Rarest shingles whose lists give a document its first partners.
+FRAGMENT_BYTES = 12 << 20
+# Lists that give a document its first partners.
 FIRST_LISTS = 6
 # Elements that one comparison step looks up.
 STEP = 1 << 20
@@ -146,6 +146,30 @@ def rarest(documents: DataFrame, percent: int) -> DataFrame:
     return documents.select("row", "total", "parts").mapInArrow(run, "row long, total int, prefix array<long>")
 
 
+class HashSet:
+    """A set of evenly spread 64-bit numbers that answers for many numbers at once."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = np.append(np.sort(values), np.uint64(0))
+        bits = max(1, int(len(values)).bit_length() + 1)
+        self.shift = np.uint64(64 - bits)
+        slots = np.arange(1 << bits, dtype=np.uint64) << self.shift
+        self.starts = np.append(np.searchsorted(self.values[:-1], slots), len(values))
+
+    def contains(self, wanted: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(wanted), bool)
+        slot = (wanted >> self.shift).astype(np.int64)
+        at, end = self.starts[slot], self.starts[slot + 1]
+        left = np.flatnonzero(at < end)
+        while len(left):
+            hit = self.values[at[left]] == wanted[left]
+            found[left[hit]] = True
+            left = left[~hit]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return found
+
+
 def overlaps(pairs: DataFrame, documents: DataFrame, width: int) -> DataFrame:
     """Shared shingles of each pair (a, b): counted in each fragment, then summed. `width` old fragments make one."""
     partners = pairs.groupBy(F.col("a").alias("row")).agg(F.collect_list("b").alias("partners"))
@@ -160,7 +184,7 @@ def overlaps(pairs: DataFrame, documents: DataFrame, width: int) -> DataFrame:
         hashes, starts = np.concatenate(hashes), np.concatenate([[0], np.cumsum(sizes)])
         own = mix(rows.astype(np.uint64))
         # A document and one of its hashes, as one number.
-        known = np.sort(hashes + np.repeat(own, sizes) * np.uint64(3))
+        known = HashSet(hashes + np.repeat(own, sizes) * np.uint64(3))
         ids, at = np.unique(rows, return_index=True)
         lists = table.column("partners").combine_chunks()
         owner = np.repeat(np.arange(len(rows)), np.asarray(lists.value_lengths().fill_null(0)))
@@ -176,8 +200,7 @@ def overlaps(pairs: DataFrame, documents: DataFrame, width: int) -> DataFrame:
             a, b = owner[begin:end], place[begin:end]
             pair = np.repeat(np.arange(len(a)), sizes[a])
             inner = np.arange(len(pair)) - np.repeat(np.cumsum(sizes[a]) - sizes[a], sizes[a])
-            wanted = hashes[starts[a][pair] + inner] + own[b][pair] * np.uint64(3)
-            found = known[np.minimum(np.searchsorted(known, wanted), len(known) - 1)] == wanted
+            found = known.contains(hashes[starts[a][pair] + inner] + own[b][pair] * np.uint64(3))
             both = np.bincount(pair[found], minlength=len(a))
             k = both > 0
             arrays = [rows[a][k], rows[b][k], totals[a][k], totals[b][k], both[k]]
@@ -194,26 +217,35 @@ def linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
     return found.where(F.col("overlap") * 100 >= (F.col("total_a") + F.col("total_b") - F.col("overlap")) * percent).select("a", "b")
 
 
+def fits(a: str, b: str, percent: int) -> Column:
+    """Whether documents of `a` and `b` shingles can be linked at all."""
+    return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
+
+
+def open_lists(lists: DataFrame, groups: DataFrame | None, scratch: Scratch) -> DataFrame:
+    """Documents (row, total, root) by rare shingle h, where they are of different groups."""
+    rows = lists.select("row", "total", F.posexplode("prefix").alias("place", "h"), F.size("prefix").alias("size"))
+    if groups is None:
+        return rows.withColumn("root", F.col("row"))
+    rows = scratch.store(rows.join(groups, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row")).drop("node"))
+    mixed = rows.groupBy("h").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("h")
+    return scratch.store(rows.join(mixed, "h"))
+
+
 def groups_of(documents: DataFrame, scratch: Scratch, width: int, percent: int) -> DataFrame:
     """Groups of linked documents (node, root); `documents` has row, total and parts."""
     lists = scratch.store(rarest(documents, percent))
-    fits = lambda x, y: (F.col(x) * 100 >= F.col(y) * percent) & (F.col(y) * 100 >= F.col(x) * percent)
-
-    first = lists.select("row", "total", F.explode(F.slice("prefix", 1, FIRST_LISTS)).alias("h"))
-    picked = first.groupBy("h").agg(F.min_by(F.struct("row", "total"), F.xxhash64("row", "h")).alias("p"), F.count("*").alias("n"))
-    picked = picked.where("n > 1").select("h", F.col("p.row").alias("b"), F.col("p.total").alias("total_b"))
-    pairs = first.join(picked, "h").where(F.col("row") != F.col("b")).where(fits("total", "total_b")).select(F.col("row").alias("a"), "b")
-    links = scratch.store(linked(pairs, documents, width, percent))
+    # The longest of a document's lists reach farthest into its group.
+    rows = open_lists(lists, None, scratch).where(F.col("place") >= F.col("size") - FIRST_LISTS)
+    picked = rows.groupBy("h").agg(F.min_by(F.struct("row", "total"), F.xxhash64("row", "h")).alias("p"))
+    picked = picked.select("h", F.col("p.row").alias("b"), F.col("p.total").alias("total_b"))
+    pairs = rows.join(picked, "h").where(F.col("row") != F.col("b")).where(fits("total", "total_b", percent))
+    links = scratch.store(linked(pairs.select(F.col("row").alias("a"), "b"), documents, width, percent))
     groups = scratch.store(components(links, scratch))
 
-    every = lists.join(groups, F.col("row") == F.col("node"), "left").select(
-        "row", "total", F.coalesce("root", "row").alias("root"), F.explode("prefix").alias("h")
-    )
-    every = scratch.store(every)
-    mixed = every.groupBy("h").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("h")
-    open_lists = scratch.store(every.join(mixed, "h"))
-    other = open_lists.select("h", F.col("row").alias("b"), F.col("total").alias("total_b"), F.col("root").alias("root_b"))
-    across = open_lists.join(other, "h").where("root < root_b").where(fits("total", "total_b")).select(F.col("row").alias("a"), "b")
+    rows = open_lists(lists, groups, scratch).select("h", "row", "total", "root")
+    other = rows.select("h", F.col("row").alias("b"), F.col("total").alias("total_b"), F.col("root").alias("root_b"))
+    across = rows.join(other, "h").where("root < root_b").where(fits("total", "total_b", percent)).select(F.col("row").alias("a"), "b")
     more = scratch.store(linked(across, documents, width, percent))
     return groups if more.isEmpty() else components(links.unionByName(more), scratch)
 

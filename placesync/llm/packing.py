@@ -213,6 +213,11 @@ def _tokenizer(shared) -> WordTokenizer:
     return _TOKENIZERS[key]
 
 
+def default_vocabulary() -> str:
+    """Path of word_bpe_49k.json in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Replace the ids of packed pieces by their count and CRC-32."""
     return pieces.select(
@@ -233,5 +238,4 @@ def packed_documents(spark: SparkSession, root: str, vocabulary: str | None = No
 
     `vocabulary` defaults to word_bpe_49k.json in TOKENIZER_DIR.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return with_checksums(pack(read_table(spark, root, "documents"), path))
+    return with_checksums(pack(read_table(spark, root, "documents"), vocabulary or default_vocabulary()))
