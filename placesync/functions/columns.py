@@ -15,9 +15,9 @@ from placesync.schemas import COORDINATE_TYPE, NAMES_TYPE
 ColumnOrName = Column | str
 
 # Integer text: surrounding spaces, an optional sign, ASCII digits.
-INT_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INT_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # Date text: exactly YYYY-MM-DD (the calendar check is a cast).
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from placesync.jobs import snapshot as snapshot_sql
 from placesync.jobs.snapshot import flat_table
 from placesync.operators import checks, joins, merges, projections
 from placesync.plans import quarantine, reports, sync
+from placesync.plans.incremental import DEFAULT_FEED
 from placesync.plans.store import TableStore
 from placesync.schemas import PLACE_COLUMNS
 from placesync.session import new_work_dir
@@ -256,38 +259,53 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _sync(spark: SparkSession, root: str, kind: str, collapse: bool = False) -> sync.SyncResult:
+def _sync(
+    spark: SparkSession,
+    root: str,
+    kind: str,
+    collapse: bool = False,
+    store: TableStore | None = None,
+    run_date: date = RUN_DATE,
+    run_ts: str = RUN_TS,
+) -> DataFrame:
+    """The table after the days that are pending on `run_date`.
+
+    With the `store` of an earlier run, the sync goes on from where that run
+    ended; a new store starts from the tables under `root`.
+    """
     t = Tables(spark, root)
-    store = TableStore(spark, new_work_dir(spark, f"daily_sync_{kind}"))
+    store = store or TableStore(spark, new_work_dir(spark, f"daily_sync_{kind}"))
+    table = "places" if kind == "raw" else "serving"
+    base = store.version_path(table, "base")
+    if store.current(sync.state_key(DEFAULT_FEED, table)) is None and not store.is_complete(base):
+        write_new(t.places if kind == "raw" else flat_table(spark, root), base)
+    inputs = (store, base, t.place_changes, t.place_deletes, t.sync_state, t.feed_days, run_date)
     if kind == "raw":
-        base = write_new(t.places, store.version_path("places", "base"))
-        return sync.daily_sync_raw(
-            store, base, t.place_changes, t.place_deletes, t.sync_state, t.feed_days, RUN_DATE, collapse=collapse
-        )
-    base = write_new(flat_table(spark, root), store.version_path("serving", "base"))
-    return sync.daily_sync_serving(
-        store, base, t.place_changes, t.place_deletes, t.sync_state, t.feed_days, RUN_DATE, RUN_TS, collapse=collapse
-    )
+        return sync.daily_sync_raw(*inputs, collapse=collapse).table
+    return sync.daily_sync_serving(*inputs, run_ts, collapse=collapse).table
+
 
+def daily_sync_raw(spark: SparkSession, root: str, **run) -> DataFrame:
+    """The raw places table after every pending feed day, applied in order.
 
-def daily_sync_raw(spark: SparkSession, root: str) -> DataFrame:
-    """The raw places table after every pending feed day, applied in order."""
-    return _sync(spark, root, "raw").table
+    `run` may hold the store of earlier runs, run_date and run_ts.
+    """
+    return _sync(spark, root, "raw", **run)
 
 
-def daily_sync_serving(spark: SparkSession, root: str) -> DataFrame:
-    """The flat serving table after every pending feed day, applied in order."""
-    return _sync(spark, root, "serving").table
+def daily_sync_serving(spark: SparkSession, root: str, **run) -> DataFrame:
+    """The flat serving table after every pending feed day, applied in order; `run` as for the raw table."""
+    return _sync(spark, root, "serving", **run)
 
 
-def daily_sync_raw_catch_up(spark: SparkSession, root: str) -> DataFrame:
+def daily_sync_raw_catch_up(spark: SparkSession, root: str, **run) -> DataFrame:
     """As `daily_sync_raw`, with the backlog applied in one pass and one table rewrite."""
-    return _sync(spark, root, "raw", collapse=True).table
+    return _sync(spark, root, "raw", collapse=True, **run)
 
 
-def daily_sync_serving_catch_up(spark: SparkSession, root: str) -> DataFrame:
+def daily_sync_serving_catch_up(spark: SparkSession, root: str, **run) -> DataFrame:
     """As `daily_sync_serving`, with the backlog applied in one pass and one table rewrite."""
-    return _sync(spark, root, "serving", collapse=True).table
+    return _sync(spark, root, "serving", collapse=True, **run)
 
 
 # One serving day in SQL: {target} is the serving table, {day} the feed day,

@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 4_000_000
+DEFAULT_ROWS_PER_BUCKET = 250_000
 
 
 def key_buckets(df: DataFrame, key: str, n: int, rows_per_bucket: int) -> DataFrame:

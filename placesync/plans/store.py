@@ -56,17 +56,22 @@ class TableStore:
 
     def state(self) -> DataFrame:
         """All recorded state rows (empty before the first record)."""
-        try:
-            return self.spark.read.schema(STORE_STATE_SCHEMA).parquet(self.state_path)
-        except Exception:  # no state folder yet
+        if not self.is_complete(self.state_path):
             return self.spark.createDataFrame([], STORE_STATE_SCHEMA)
+        return self.spark.read.schema(STORE_STATE_SCHEMA).parquet(self.state_path)
 
-    def current(self, name: str) -> StateRow | None:
-        """The newest state row of `name`: latest day, then latest record."""
+    def first_day(self, name: str) -> date | None:
+        """The day that the first state row of `name` started from."""
+        row = self.state().where(F.col("name") == name).orderBy("recorded_at").select("last_synced").first()
+        return row["last_synced"] if row else None
+
+    def current(self, name: str, before: date | None = None) -> StateRow | None:
+        """The newest state row of `name` (of a day before `before`): latest day, then latest record."""
         w = Window.partitionBy("name").orderBy(F.col("last_synced").desc_nulls_last(), F.col("recorded_at").desc())
         rows = (
             self.state()
             .where(F.col("name") == name)
+            .where(F.lit(True) if before is None else F.col("last_synced") < F.lit(before))
             .withColumn("__rn", F.row_number().over(w))
             .where("__rn = 1")
             .collect()
@@ -82,6 +87,19 @@ class TableStore:
         row = [(name, last_synced, table_path, max_issued_id, now)]
         self.spark.createDataFrame(row, STORE_STATE_SCHEMA).coalesce(1).write.mode("append").parquet(self.state_path)
 
+    def note_issued(self, path: str, max_issued_id: int) -> None:
+        """Keep the largest id issued for the table at `path`, whose row may be gone from it again."""
+        row = [(max_issued_id,)]
+        self.spark.createDataFrame(row, "id long").coalesce(1).write.mode("overwrite").parquet(self._issued_path(path))
+
+    def issued(self, path: str) -> int:
+        """The id kept by `note_issued`, or the largest in the table."""
+        noted = self._issued_path(path)
+        return self.read(noted if self.is_complete(noted) else path).agg(F.max("id")).first()[0] or 0
+
+    def _issued_path(self, path: str) -> str:
+        return f"{self.root}/_issued/{'/'.join(path.rsplit('/', 2)[1:])}"
+
     def read(self, path: str, schema=None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)

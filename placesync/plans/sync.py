@@ -221,16 +221,23 @@ def rows_per_day(changes: DataFrame, deletes: DataFrame, days: list[date]) -> di
     return {r["feed_date"]: (int(r["m"]), int(r["d"])) for r in counts}
 
 
-def start_state(store: TableStore, feed: str, base_path: str, state: DataFrame, default: date, with_ids: bool):
-    """Current (day, table, high-water id) of the feed, seeding the store on first use."""
-    cur = store.current(feed)
+def state_key(feed: str, table: str) -> str:
+    """Name of the state rows of one table that is kept by one feed."""
+    return f"{feed}/{table}"
+
+
+def start_state(
+    store: TableStore, feed: str, table: str, base_path: str, state: DataFrame, default: date, with_ids: bool
+):
+    """Current (day, table path, high-water id) of a feed's table, seeding the store on first use."""
+    cur = store.current(state_key(feed, table))
     if cur is not None:
         return cur.last_synced, cur.table_path, cur.max_issued_id
     seeded = state.where(F.col("name") == feed).agg(F.max("last_synced")).first()[0] or default
     hw = None
     if with_ids:
         hw = store.read(base_path).agg(F.max("id")).first()[0] or 0
-    store.record(feed, seeded, base_path, hw)
+    store.record(state_key(feed, table), seeded, base_path, hw)
     return seeded, base_path, hw
 
 
@@ -247,6 +254,7 @@ def apply_pending_day(
     apply_day: DayApplier,
     with_ids: bool,
     on_table_written: DayHook | None = None,
+    revision: str = "",
 ) -> tuple[str, int | None]:
     """Apply one ready day and record it; returns the new (table path, high-water id).
 
@@ -254,20 +262,21 @@ def apply_pending_day(
     only advances the state. A folder for the day that an
     interrupted run wrote but never recorded is recorded as it is, so the day
     is not applied twice. Otherwise the day's table is written to a new folder
-    and then its state row is recorded.
+    and then its state row is recorded. A `revision` names another version of
+    the day, for rows that arrived after it was first applied.
     """
-    path = store.version_path(table, day.isoformat())
+    path = store.version_path(table, day.isoformat() + revision)
     if bounds is None:
         path = current_path
     elif store.is_complete(path):
         log.warning("feed day %s was written but not recorded; recording it", day)
         if with_ids:
-            hw = max(hw or 0, store.read(path).agg(F.max("id")).first()[0] or 0)
+            hw = max(hw or 0, store.issued(path))
     else:
         hw = apply_day(store.read(current_path), mods, deletes, hw, day, path, bounds)
         if on_table_written is not None:
             on_table_written(day, path)
-    store.record(feed, day, path, hw)
+    store.record(state_key(feed, table), day, path, hw)
     return path, hw
 
 
@@ -301,7 +310,7 @@ def daily_sync(
     result equals the day-by-day fold.
     """
     spark = changes.sparkSession
-    last, current_path, hw = start_state(store, feed, base_path, state, default, with_ids)
+    last, current_path, hw = start_state(store, feed, table, base_path, state, default, with_ids)
     recorded = spark.createDataFrame([(feed, last)], "name string, last_synced date")
     plan = _plan_days(recorded, feed_days, run_date, catch_up, feed, default)
     busy = rows_per_day(changes, deletes, [d for d, s in plan if s == "ready"])
@@ -323,7 +332,7 @@ def daily_sync(
             if busy_days and store.is_complete(path):
                 log.warning("feed days up to %s were written but not recorded; recording them", todo[-1])
                 if with_ids:
-                    hw = max(hw or 0, store.read(path).agg(F.max("id")).first()[0] or 0)
+                    hw = max(hw or 0, store.issued(path))
             elif busy_days:
                 bound = sum(m + d for m, d in (busy[x] for x in busy_days))
                 hw = apply_span(store.read(current_path), changes, deletes, busy_days, hw, path, bound)
@@ -331,7 +340,7 @@ def daily_sync(
                     on_table_written(todo[-1], path)
             else:
                 path = current_path
-            store.record(feed, todo[-1], path, hw)
+            store.record(state_key(feed, table), todo[-1], path, hw)
             current_path, last = path, todo[-1]
             result.applied.extend(todo)
         result.table = store.read(current_path)
@@ -385,12 +394,14 @@ def serving_span_applier(
     from placesync.plans.catchup import catch_up_serving
 
     def apply_span(table, changes, deletes, days, hw, path, bound):
-        out, _, bad = catch_up_serving(table, changes, deletes, days, hw, run_ts, admin1, admin2, bound)
+        out, numbered, bad = catch_up_serving(table, changes, deletes, days, hw, run_ts, admin1, admin2, bound)
         label = f"{days[0].isoformat()}_{days[-1].isoformat()}"
         bad.write.mode("overwrite").parquet(store.version_path("quarantine", label))
+        # A row inserted and deleted within the span has used up its id.
+        issued = max(hw or 0, numbered.agg(F.max("__id")).first()[0] or 0)
+        store.note_issued(path, issued)
         write_new(out, path, overwrite=True)
-        issued = max_issued_id(store.read(path), hw)
-        return max(hw, issued) if issued is not None else hw
+        return issued
 
     return apply_span
 

@@ -32,14 +32,15 @@ def read_jdbc_table(
     bounds = spark.read.jdbc(
         url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b", properties=props
     ).first()
-    if bounds is None or bounds["LO"] is None:
+    # By position: databases differ in the case of column names.
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(
         url,
         table,
         column=partition_column,
-        lowerBound=int(bounds["LO"]),
-        upperBound=int(bounds["HI"]) + 1,
+        lowerBound=int(bounds[0]),
+        upperBound=int(bounds[1]) + 1,
         numPartitions=num_partitions,
         properties=props,
     )

@@ -14,14 +14,14 @@ They are unioned into one tagged stream, and each micro-batch:
 4. writes each day's table before the state row that publishes it.
 
 The checkpoint records what has been consumed; the landing folder and the
-state make a restarted query finish exactly as an uninterrupted one. Rows of a
-day are assumed to arrive no later than the fetch-log row that declares the
-day landed, as when a fetch is logged after its file is stored.
+state make a restarted query finish exactly as an uninterrupted one, and the
+final table doesn't depend on the order in which the rows arrive.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,7 @@ from placesync.plans.sync import (
     raw_day_applier,
     serving_day_applier,
     start_state,
+    state_key,
 )
 from placesync.schemas import CHANGE_SCHEMA, DELETE_SCHEMA, FEED_DAYS_SCHEMA, PLACE_COLUMNS
 
@@ -85,34 +86,14 @@ class FeedDayBatches:
         self.landing = f"{store.root}/_landing"
         self.skipped: list[date] = []
 
-    def _landed(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            df = spark.read.parquet(self.landing)
-        except Exception:  # nothing landed yet
-            return None
-        return df.withColumn("feed_date", F.col("feed_date").cast("date"))
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("feed_date").parquet(f"{self.landing}/epoch={epoch_id}")
-        landed = self._landed(spark)
-        if landed is None:
-            return
-        last, current, hw = start_state(self.store, self.feed, self.base_path, self.state, self.default, self.with_ids)
-        stale = batch.where(F.col("feed_date") <= F.lit(last)).select("feed_date").distinct().collect()
-        for r in stale:
-            log.warning("feed day %s is at or before the state %s; skipped", r["feed_date"], last)
-            self.skipped.append(r["feed_date"])
-        later = landed.where(F.col("feed_date") > F.lit(last))
-        fetch = later.where(F.col("op") == "fetch")
-        latest = fetch.groupBy("feed_date", "kind").agg(F.max_by("status", "checked_at").alias("status"))
-        complete = (
-            latest.where(F.col("kind").isin(*FEED_KINDS) & F.col("status").isin(*ARRIVED))
-            .groupBy("feed_date")
-            .agg(F.count_distinct("kind").alias("kinds"))
-            .where(F.col("kinds") == len(FEED_KINDS))
+    def _complete_days(self, later: DataFrame) -> tuple[set[date], dict[date, tuple[int, int]]]:
+        """Days whose files were all fetched, and the modification and delete rows of each day that has any."""
+        latest = (
+            later.where((F.col("op") == "fetch") & F.col("kind").isin(*FEED_KINDS))
+            .groupBy("feed_date", "kind")
+            .agg(F.max_by("status", "checked_at").alias("status"))
+            .collect()
         )
-        ready = {r["feed_date"] for r in complete.collect()}
         counts = (
             later.where(F.col("op") != "fetch")
             .groupBy("feed_date")
@@ -120,6 +101,34 @@ class FeedDayBatches:
             .collect()
         )
         busy = {r["feed_date"]: (int(r["m"]), int(r["d"])) for r in counts}
+        arrived = Counter(r["feed_date"] for r in latest if r["status"] in ARRIVED)
+        return {d for d, n in arrived.items() if n == len(FEED_KINDS)}, busy
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").partitionBy("feed_date").parquet(f"{self.landing}/epoch={epoch_id}")
+        landed = spark.read.schema(batch.schema).parquet(self.landing)
+        last, current, hw = start_state(
+            self.store, self.feed, self.table, self.base_path, self.state, self.default, self.with_ids
+        )
+        key = state_key(self.feed, self.table)
+        start = self.store.first_day(key)
+        past = batch.where(F.col("feed_date") <= F.lit(last)).groupBy("feed_date").agg(F.max(F.col("op") != "fetch").alias("data"))
+        late = []
+        for r in past.collect():
+            if r["feed_date"] <= start:
+                log.warning("feed day %s is at or before the state %s; skipped", r["feed_date"], start)
+                self.skipped.append(r["feed_date"])
+            elif r["data"]:
+                late.append(r["feed_date"])
+        revision = ""
+        if late:
+            log.warning("more rows of feed day %s arrived; applying the days from there again", min(late))
+            before = self.store.current(key, before=min(late))
+            last, current, revision = before.last_synced, before.table_path, f"-{epoch_id}"
+            hw = before.max_issued_id
+        later = landed.where(F.col("feed_date") > F.lit(last))
+        ready, busy = self._complete_days(later)
         day = last + timedelta(days=1)
         while day in ready:
             rows = later.where(F.col("feed_date") == F.lit(day))
@@ -127,7 +136,7 @@ class FeedDayBatches:
             dels = rows.where(F.col("op") == "delete").select("geonameid", "name", "comment", "feed_date")
             current, hw = apply_pending_day(
                 self.store, self.feed, self.table, day, current, hw, mods, dels, busy.get(day), self.apply_day,
-                self.with_ids,
+                self.with_ids, revision=revision,
             )
             day += timedelta(days=1)
 

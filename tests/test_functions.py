@@ -83,3 +83,17 @@ def test_fill_null_leaves_empty_values(spark):
     got = df.select(fn.fill_null("tz", "UTC"), fn.fill_null("names", fn.empty_names())).collect()
     assert [tuple(r) for r in got] == [("UTC", []), ("", [])]
     assert df.select(F.col("tz")).count() == 2
+
+
+def test_text_before_a_newline_is_no_number_or_date(spark):
+    from placesync.functions.columns import bad_date_text, bad_int_text
+
+    df = spark.createDataFrame([("12\n", "2026-01-02\n"), (" 12 ", "2026-01-02")], "n string, d string")
+    assert [tuple(r) for r in df.select(bad_int_text("n"), bad_date_text("d")).collect()] == [(True, True), (False, False)]
+
+
+def test_an_escape_without_hex_digits_is_its_letter(spark):
+    from placesync.sources.delimited import decode_escapes
+
+    df = spark.createDataFrame([("a\\xz",), ("a\\x41",)], "s string")
+    assert [r[0] for r in df.select(decode_escapes(df.s)).collect()] == ["axz", "aA"]

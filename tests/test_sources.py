@@ -88,3 +88,16 @@ def test_replace_and_append(spark, tmp_path):
     sinks.append_rows(spark.createDataFrame([(1, "a", "b")], SCHEMA), log)
     sinks.append_rows(spark.createDataFrame([("c", 2, "d")], "b string, k long, a string"), log)
     assert sorted(tuple(r) for r in spark.read.parquet(log).collect()) == [(1, "a", "b"), (2, "d", "c")]
+
+
+def test_a_bad_delete_line_fails_a_count(spark, tmp_path):
+    bad = _write(tmp_path / "bad.txt", "x7\tA\n")
+    with pytest.raises(Exception, match="no integer key"):
+        deltas.scan_delete_keys(spark, bad, land_to=str(tmp_path / "landed")).count()
+
+
+def test_types_do_not_depend_on_the_files(spark, tmp_path):
+    empty = dict(deltas.scan_daily_deltas(spark, str(tmp_path)).dtypes)
+    _write(tmp_path / "deletes-2026-01-01.txt", "8\tGone\tduplicate\n")
+    assert dict(deltas.scan_daily_deltas(spark, str(tmp_path)).dtypes) == empty
+    assert (empty["geonameid"], empty["latitude"], empty["comment"]) == ("bigint", "double", "string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from placesync.jobs import changes
@@ -34,8 +35,40 @@ def test_stream_in_three_arrivals_equals_batch(spark, small_root):
         streams = stream_tables(spark, inbox, per_table_folders=True)
         q = start_stream_sync(*streams, store, base, t.sync_state, f"{work}/checkpoint", run_ts=RUN_TS)
         q.awaitTermination()
-    final = store.read(store.current("cities1000").table_path)
+    final = store.read(store.current("cities1000/serving").table_path)
     batch = changes.daily_sync_serving(spark, small_root)
-    assert store.current("cities1000").last_synced == dt.date(2026, 3, 29)
+    assert store.current("cities1000/serving").last_synced == dt.date(2026, 3, 29)
+    assert final.count() == batch.count()
+    assert final.exceptAll(batch).count() == 0
+
+
+LAST = dt.date(2026, 3, 13)
+HALF = "geonameid % 2 = 0"
+ORDERS = {
+    "log first": [("feed_days", None), ("place_deletes", None), ("place_changes", None)],
+    "deletes last": [("place_changes", None), ("feed_days", None), ("place_deletes", None)],
+    "days in two parts": [("place_deletes", None), ("feed_days", None), ("place_changes", HALF), ("place_changes", f"not ({HALF})")],
+}
+
+
+@pytest.mark.parametrize("kind", ["serving", "raw"])
+@pytest.mark.parametrize("order", ORDERS)
+def test_any_order_of_arrival_equals_batch(spark, small_root, order, kind):
+    t = Tables(spark, small_root)
+    work = new_work_dir(spark, "stream-order")
+    store = TableStore(spark, f"{work}/store")
+    table = "serving" if kind == "serving" else "places"
+    base = write_new(flat_table(spark, small_root) if kind == "serving" else t.places, store.version_path(table, "base"))
+    days = F.col("feed_date") <= F.lit(LAST)
+    for name in ("place_changes", "place_deletes", "feed_days"):
+        write_new(getattr(t, name).where(days).limit(0), f"{work}/inbox/{name}")
+    for name, part in ORDERS[order]:
+        rows = getattr(t, name).where(days)
+        (rows if part is None else rows.where(part)).coalesce(1).write.mode("append").parquet(f"{work}/inbox/{name}")
+        streams = stream_tables(spark, f"{work}/inbox", per_table_folders=True)
+        start_stream_sync(*streams, store, base, t.sync_state, f"{work}/checkpoint", kind=kind, run_ts=RUN_TS).awaitTermination()
+    final = store.read(store.current(f"cities1000/{table}").table_path)
+    job = changes.daily_sync_serving if kind == "serving" else changes.daily_sync_raw
+    batch = job(spark, small_root, run_date=LAST + dt.timedelta(days=1))
     assert final.count() == batch.count()
     assert final.exceptAll(batch).count() == 0

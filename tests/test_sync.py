@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from placesync.jobs import changes, snapshot, state
@@ -82,7 +84,7 @@ def test_rerun_with_advanced_state_changes_nothing(spark, small_root):
     again = sync.daily_sync_raw(*args)
     assert again.applied == []
     assert again.table.exceptAll(first.table).count() == 0
-    assert store.current("cities1000").last_synced.isoformat() == "2026-03-29"
+    assert store.current("cities1000/places").last_synced.isoformat() == "2026-03-29"
 
 
 def test_missing_ok_skips_the_missing_day(spark, small_root):
@@ -130,3 +132,22 @@ def test_collapsed_serving_catch_up_equals_fold(spark, small_root):
 
 def test_collapsed_serving_catch_up_equals_fold_at_larger_scale(spark, root):
     _same(_collapsed(spark, root, "serving").table, _fold_serving(duck_for(root)))
+
+
+def test_two_tables_share_a_store_and_go_on_from_day_to_day(spark, small_root):
+    store = TableStore(spark, new_work_dir(spark, "shared"))
+    for day in (12, 13):
+        run = {"store": store, "run_date": dt.date(2026, 3, day)}
+        raw = changes.daily_sync_raw(spark, small_root, **run)
+        serving = changes.daily_sync_serving(spark, small_root, **run)
+        assert store.current("cities1000/places").last_synced == dt.date(2026, 3, day - 1)
+    assert raw.exceptAll(changes.daily_sync_raw(spark, small_root, run_date=dt.date(2026, 3, 13))).count() == 0
+    assert serving.exceptAll(changes.daily_sync_serving(spark, small_root, run_date=dt.date(2026, 3, 13))).count() == 0
+
+
+def test_an_id_issued_within_a_catch_up_is_not_reused(spark):
+    store = TableStore(spark, new_work_dir(spark, "issued"))
+    path = write_new(spark.createDataFrame([(3,)], "id long"), store.version_path("serving", "x"))
+    assert store.issued(path) == 3
+    store.note_issued(path, 7)
+    assert store.issued(path) == 7
