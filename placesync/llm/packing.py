@@ -38,7 +38,7 @@ END_OF_DOCUMENT = 1
 # Tokens whose documents are packed together, and tokens of a step group.
 POOL_TOKENS = 1 << 22
 STEP_TOKENS = 1 << 16
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_600_000
 
 PIECES = T.StructType(
     [
