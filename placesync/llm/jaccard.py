@@ -17,10 +17,12 @@ fragment by fragment and summed per pair. Four steps keep the work small:
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,96 +40,139 @@ FIRST_LISTS = 6
 STEP = 1 << 20
 NO_ID = (1 << 63) - 1
 
-SEGMENTS = "fragment int, rows array<long>, ids array<long>, totals array<int>, sizes array<int>, hashes binary"
-SHARED = "row long, doc_id long, total int, fragment int, hashes binary, counts binary"
+# What a fragment gets of a block of documents: each hash with its document's place in the block.
+# The block's documents are named in one fragment only.
+NAMES = "rows array<long>, ids array<long>, totals array<int>"
+SEGMENTS = f"fragment int, block long, owners binary, hashes binary, {NAMES}"
+SHARED = f"{SEGMENTS}, counts binary"
+DOCUMENTS = "row long, doc_id long, total int, common long, hashes binary, counts binary"
 OVERLAPS = "a long, b long, total_a int, total_b int, overlap long"
+# Documents of a block; their places fit into 16 bits.
+BLOCK_ROWS = 1 << 16
+# Shared hashes of a block, in bytes.
+BLOCK_BYTES = 4 << 20
+
+
+def fragment_of(hashes: np.ndarray, fragments: int) -> np.ndarray:
+    """Fragments are ranges of the hashes' order."""
+    where = (hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
+    return where.astype(np.min_scalar_type(fragments))
+
+
+def blobs(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of `values`, one item from each cut to the next."""
+    return pa.array([values[a:b].tobytes() for a, b in itertools.pairwise(cuts.tolist())], pa.binary())
+
+
+def numbers(column: pa.Array, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
+def dealt(rows: np.ndarray, ids: np.ndarray, totals: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, fragments: int) -> pa.RecordBatch:
+    """A block of documents as one row per fragment; `sizes` says how many of the hashes each document has."""
+    where = fragment_of(hashes, fragments)
+    order = np.argsort(where, kind="stable")
+    cuts = np.searchsorted(where[order], np.arange(fragments + 1))
+    owners = np.repeat(np.arange(len(rows), dtype=np.uint16), sizes)
+    home = int(rows[0]) % fragments
+    used = np.flatnonzero((np.diff(cuts) > 0) | (np.arange(fragments) == home))
+    cuts = np.append(cuts[used], len(hashes))
+    named = [[x if f == home else None for f in used] for x in (rows, ids, totals.astype(np.int32))]
+    kinds = (pa.int64(), pa.int64(), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(used, pa.int32()),
+            pa.array(np.full(len(used), rows[0]), pa.int64()),
+            blobs(owners[order], cuts),
+            blobs(hashes[order], cuts),
+            *[pa.array(x, pa.list_(kind)) for x, kind in zip(named, kinds, strict=True)],
+        ],
+        names=["fragment", "block", "owners", "hashes", "rows", "ids", "totals"],
+    )
 
 
 def segments(documents: DataFrame, fragments: int) -> DataFrame:
-    """Shingle hashes of whole texts, by fragment; a row holds a fragment's part of many documents.
-
-    `documents` has row, doc_id and text. Each document is also in its home
-    fragment, with no hash if need be.
-    """
+    """Shingle hashes of whole texts, by fragment. `documents` has row, doc_id and text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                rows, ids = (part.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-                hashes, starts = shingles(part.column(2), SHINGLE_WORDS)
-                totals = np.diff(starts)
-                where = ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
-                owner = np.repeat(np.arange(len(rows)), totals)
-                order = np.argsort(where, kind="stable")
-                cuts = np.searchsorted(where[order], np.arange(fragments + 1))
-                for f in range(fragments):
-                    mine = order[cuts[f] : cuts[f + 1]]
-                    sizes = np.bincount(owner[mine], minlength=len(rows))
-                    there = (sizes > 0) | (rows % fragments == f)
-                    if there.any():
-                        lists = [rows[there], ids[there], totals[there].astype(np.int32), sizes[there].astype(np.int32)]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([f], pa.int32()), *[pa.array([x]) for x in lists], pa.array([hashes[mine].tobytes()])],
-                            names=["fragment", "rows", "ids", "totals", "sizes", "hashes"],
-                        )
+                for at in range(0, part.num_rows, BLOCK_ROWS):
+                    block = part.slice(at, BLOCK_ROWS)
+                    rows, ids = (block.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+                    hashes, starts = shingles(block.column(2), SHINGLE_WORDS)
+                    totals = np.diff(starts)
+                    yield dealt(rows, ids, totals, totals, hashes, fragments)
 
     return documents.select("row", "doc_id", "text").mapInArrow(run, SEGMENTS)
 
 
-def find_shared(packed: DataFrame, home: int) -> DataFrame:
-    """The hashes that several documents of a fragment have, one row per document and fragment.
+def segments_again(documents: DataFrame, fragments: int) -> DataFrame:
+    """The same for documents whose hashes are known."""
 
-    With `home` fragments, documents without any appear in their home fragment.
-    `counts` says how many documents have each hash.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in slices(batch, "hashes", BLOCK_BYTES):
+                rows, ids, totals = (block.column(i).to_numpy(zero_copy_only=False) for i in (0, 1, 2))
+                hashes = numbers(block.column(3), np.uint64)
+                yield dealt(rows, ids, totals, np.fromiter(map(len, hashes), np.int64, len(hashes)), np.concatenate(hashes), fragments)
+
+    # In a fixed order, a task that runs again makes the same blocks.
+    return documents.select("row", "doc_id", "total", "hashes").sortWithinPartitions("row").mapInArrow(run, SEGMENTS)
+
+
+def find_shared(packed: DataFrame, counted: bool) -> DataFrame:
+    """Leave only hashes that several documents have; `counts` says how many, if asked for."""
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, ids, totals, sizes, blobs = [], [], [], [], []
-        for b in batches:
-            for found, column in ((rows, 1), (ids, 2), (totals, 3), (sizes, 4)):
-                found.append(b.column(column).flatten().to_numpy())
-            blobs += [np.frombuffer(x.as_buffer(), np.uint64) for x in b.column(5)]
-        rows, ids, totals, sizes, hashes = map(np.concatenate, (rows, ids, totals, sizes, blobs))
+        batches = list(batches)
+        hashes = np.concatenate([x for b in batches for x in numbers(b.column(3), np.uint64)])
         order = np.argsort(hashes)
         ranked = hashes[order]
         first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else np.zeros(0, np.int64)
         runs = np.diff(first, append=len(ranked))
         counts = np.empty(len(hashes), np.int32)
         counts[order] = np.repeat(runs, runs)
-        common = counts > 1
-        left = np.bincount(np.repeat(np.arange(len(rows)), sizes)[common], minlength=len(rows))
-        hashes, counts = hashes[common], counts[common]
-        ends = np.cumsum(left)
-        fragment = key[0].as_py()
-        keep = np.flatnonzero((left > 0) | (rows % home == fragment)) if home else np.flatnonzero(left)
-        for at in range(0, len(keep), 20_000):
-            k = keep[at : at + 20_000]
-            cuts = list(zip((ends[k] - left[k]).tolist(), ends[k].tolist(), strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *[pa.array(x[k]) for x in (rows, ids, totals)],
-                    pa.array(np.full(len(k), fragment, np.int32)),
-                    *[pa.array([x[a:b].tobytes() for a, b in cuts], pa.binary()) for x in (hashes, counts)],
-                ],
-                names=["row", "doc_id", "total", "fragment", "hashes", "counts"],
-            )
+        begin = 0
+        for b in batches:
+            owners = numbers(b.column(2), np.uint16)
+            ends = np.cumsum([0, *map(len, owners)])
+            own, here = np.concatenate(owners), slice(begin, begin + int(ends[-1]))
+            common = counts[here] > 1
+            cuts = np.concatenate([[0], np.cumsum(common)])[ends]
+            numbered = blobs(counts[here][common], cuts) if counted else pa.nulls(b.num_rows, pa.binary())
+            found = [*b.columns[:2], blobs(own[common], cuts), blobs(hashes[here][common], cuts), *b.columns[4:], numbered]
+            table = pa.RecordBatch.from_arrays(found, names=[*b.schema.names, "counts"])
+            yield table.filter(pc.or_(pa.array(np.diff(cuts) > 0), b.column(4).is_valid()))
+            begin = here.stop
 
     return packed.groupBy("fragment").applyInArrow(run, SHARED)
 
 
 def gather(shared: DataFrame, percent: int) -> DataFrame:
-    """One row per document; `parts` is NULL if it shares too little to be linked."""
-    enough = (F.col("total") > 0) & (F.col("common") * 100 >= F.col("total") * percent)
-    return (
-        shared.groupBy("row")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("total").alias("total"),
-            F.sum(F.octet_length("hashes") / 8).cast("long").alias("common"),
-            F.sort_array(F.collect_list(F.when(F.octet_length("hashes") > 0, F.struct("fragment", "hashes", "counts")))).alias("parts"),
+    """One row per document with its shared hashes in order; they are NULL if it shares too little to be linked."""
+
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, names = [], []
+        for b in batches:
+            known = b.column(7).null_count == 0
+            counts = numbers(b.column(7), np.int32) if known else [None] * b.num_rows
+            parts += zip(b.column(0).to_pylist(), numbers(b.column(2), np.uint16), numbers(b.column(3), np.uint64), counts, strict=True)
+            names += [b.slice(i, 1) for i in np.flatnonzero(b.column(4).is_valid().to_numpy(zero_copy_only=False))]
+        parts.sort(key=lambda p: p[0])
+        rows, ids, totals = (names[0].column(i).flatten().to_numpy() for i in (4, 5, 6))
+        owners = np.concatenate([p[1] for p in parts])
+        order = np.argsort(owners, kind="stable")
+        common = np.bincount(owners, minlength=len(rows))
+        cuts = np.concatenate([[0], np.cumsum(common)])
+        enough = pa.array((totals > 0) & (common * 100 >= totals.astype(np.int64) * percent))
+        only = lambda at: pc.if_else(enough, blobs(np.concatenate([p[at] for p in parts])[order], cuts), pa.scalar(None, pa.binary()))
+        counts = only(3) if parts[0][3] is not None else pa.nulls(len(rows), pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [*map(pa.array, (rows, ids, totals, common)), only(2), counts], names=["row", "doc_id", "total", "common", "hashes", "counts"]
         )
-        .withColumn("parts", F.when(enough, F.col("parts")))
-    )
+
+    return shared.groupBy("block").applyInArrow(run, DOCUMENTS)
 
 
 def rarest(documents: DataFrame, percent: int) -> DataFrame:
@@ -136,14 +181,15 @@ def rarest(documents: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for total, parts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                hashes = np.frombuffer(b"".join([p["hashes"] for p in parts]), np.int64)
-                counts = np.frombuffer(b"".join([p["counts"] for p in parts]), np.int32)
+            for total, hashes, counts in zip(
+                batch.column(1).to_pylist(), numbers(batch.column(3), np.int64), numbers(batch.column(4), np.int32), strict=True
+            ):
                 n = len(hashes) + total * percent // -100 + 1
                 found.append(hashes[np.lexsort((hashes, counts))[:n]])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))], names=["row", "total", "prefix"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], names=["row", "total", "common", "prefix"])
 
-    return documents.select("row", "total", "parts").mapInArrow(run, "row long, total int, prefix array<long>")
+    rows = documents.select("row", "total", "common", "hashes", "counts")
+    return rows.mapInArrow(run, "row long, total int, common long, prefix array<long>")
 
 
 class HashSet:
@@ -170,11 +216,29 @@ class HashSet:
         return found
 
 
-def overlaps(pairs: DataFrame, documents: DataFrame, width: int) -> DataFrame:
-    """Shared shingles of each pair (a, b): counted in each fragment, then summed. `width` old fragments make one."""
+def by_fragment(documents: DataFrame, fragments: int) -> DataFrame:
+    """Each document's shared hashes, one row per fragment that has some."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.arange(fragments + 1)
+        for batch in batches:
+            for part in slices(batch, "hashes", BLOCK_BYTES):
+                found = numbers(part.column(2), np.uint64)
+                cuts = np.array([np.searchsorted(fragment_of(h, fragments), edges) for h in found])
+                at, f = np.nonzero(np.diff(cuts, axis=1))
+                pieces = [found[i][cuts[i, j] : cuts[i, j + 1]].tobytes() for i, j in zip(at.tolist(), f.tolist(), strict=True)]
+                named = [part.column(i).take(pa.array(at)) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(f, pa.int32()), *named, pa.array(pieces, pa.binary())], names=["fragment", "row", "total", "hashes"]
+                )
+
+    return documents.select("row", "total", "hashes").mapInArrow(run, "fragment int, row long, total int, hashes binary")
+
+
+def overlaps(pairs: DataFrame, documents: DataFrame, fragments: int) -> DataFrame:
+    """Shared shingles of each pair (a, b): counted in each fragment, then summed."""
     partners = pairs.groupBy(F.col("a").alias("row")).agg(F.collect_list("b").alias("partners"))
-    rows = documents.select("row", "total", F.explode("parts").alias("p")).join(partners, "row", "left")
-    rows = rows.select((F.col("p.fragment") / width).cast("int").alias("fragment"), "row", "total", "p.hashes", "partners")
+    rows = by_fragment(documents, fragments).join(partners, "row", "left").select("fragment", "row", "total", "hashes", "partners")
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).combine_chunks()
@@ -211,9 +275,9 @@ def overlaps(pairs: DataFrame, documents: DataFrame, width: int) -> DataFrame:
     return counted.groupBy("a", "b").agg(F.max("total_a").alias("total_a"), F.max("total_b").alias("total_b"), F.sum("overlap").alias("overlap"))
 
 
-def linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, documents: DataFrame, fragments: int, percent: int) -> DataFrame:
     """The pairs that are similar enough."""
-    found = overlaps(pairs.distinct(), documents, width)
+    found = overlaps(pairs.distinct(), documents, fragments)
     return found.where(F.col("overlap") * 100 >= (F.col("total_a") + F.col("total_b") - F.col("overlap")) * percent).select("a", "b")
 
 
@@ -222,9 +286,19 @@ def fits(a: str, b: str, percent: int) -> Column:
     return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
 
+def within_reach(percent: int) -> Column:
+    """Whether a shared hash can be the first that two linked documents share.
+
+    All documents have their hashes in the same order, so the two can share no
+    more than what either has from there on.
+    """
+    left = F.least(F.col("common") - F.col("place"), F.col("common_b") - F.col("place_b"))
+    return left * (100 + percent) >= (F.col("total") + F.col("total_b")) * percent
+
+
 def open_lists(lists: DataFrame, groups: DataFrame | None, scratch: Scratch) -> DataFrame:
-    """Documents (row, total, root) by rare shingle h, where they are of different groups."""
-    rows = lists.select("row", "total", F.posexplode("prefix").alias("place", "h"), F.size("prefix").alias("size"))
+    """Documents (row, total, common, root) by rare shingle h and its place, where they are of different groups."""
+    rows = lists.select("row", "total", "common", F.posexplode("prefix").alias("place", "h"), F.size("prefix").alias("size"))
     if groups is None:
         return rows.withColumn("root", F.col("row"))
     rows = scratch.store(rows.join(groups, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row")).drop("node"))
@@ -232,21 +306,22 @@ def open_lists(lists: DataFrame, groups: DataFrame | None, scratch: Scratch) ->
     return scratch.store(rows.join(mixed, "h"))
 
 
-def groups_of(documents: DataFrame, scratch: Scratch, width: int, percent: int) -> DataFrame:
-    """Groups of linked documents (node, root); `documents` has row, total and parts."""
+def groups_of(documents: DataFrame, scratch: Scratch, fragments: int, percent: int) -> DataFrame:
+    """Groups of linked documents (node, root); `documents` has row, total, common, hashes and counts."""
     lists = scratch.store(rarest(documents, percent))
     # The longest of a document's lists reach farthest into its group.
     rows = open_lists(lists, None, scratch).where(F.col("place") >= F.col("size") - FIRST_LISTS)
     picked = rows.groupBy("h").agg(F.min_by(F.struct("row", "total"), F.xxhash64("row", "h")).alias("p"))
     picked = picked.select("h", F.col("p.row").alias("b"), F.col("p.total").alias("total_b"))
     pairs = rows.join(picked, "h").where(F.col("row") != F.col("b")).where(fits("total", "total_b", percent))
-    links = scratch.store(linked(pairs.select(F.col("row").alias("a"), "b"), documents, width, percent))
+    links = scratch.store(linked(pairs.select(F.col("row").alias("a"), "b"), documents, fragments, percent))
     groups = scratch.store(components(links, scratch))
 
-    rows = open_lists(lists, groups, scratch).select("h", "row", "total", "root")
-    other = rows.select("h", F.col("row").alias("b"), F.col("total").alias("total_b"), F.col("root").alias("root_b"))
-    across = rows.join(other, "h").where("root < root_b").where(fits("total", "total_b", percent)).select(F.col("row").alias("a"), "b")
-    more = scratch.store(linked(across, documents, width, percent))
+    rows = open_lists(lists, groups, scratch).select("h", "row", "total", "common", "place", "root")
+    other = rows.select("h", F.col("row").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("total", "common", "place", "root")])
+    across = rows.join(other, "h").where("root < root_b").where(fits("total", "total_b", percent)).where(within_reach(percent))
+    across = across.select(F.col("row").alias("a"), "b")
+    more = scratch.store(linked(across, documents, fragments, percent))
     return groups if more.isEmpty() else components(links.unionByName(more), scratch)
 
 
@@ -262,37 +337,30 @@ def similar_documents(documents: DataFrame, scratch: Scratch, percent: int = PER
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = 1 + int(size * 1.25) // FRAGMENT_BYTES
     known = documents.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
-    found = scratch.store(gather(find_shared(segments(known, fragments), fragments), percent))
+    found = scratch.store(gather(find_shared(segments(known, fragments), counted=False), percent).drop("counts"))
 
     # Equal sets of shingles make one class; its hashes are all shared, so they tell it.
-    content = F.transform("parts", lambda p: p["hashes"])
-    open_ = found.where(F.col("parts").isNotNull())
-    open_ = open_.withColumn("class", F.concat_ws(":", "total", "common", F.xxhash64(content), F.xxhash64(F.lit(1), content)))
+    open_ = found.where(F.col("hashes").isNotNull())
+    open_ = open_.withColumn("class", F.concat_ws(":", "total", "common", F.xxhash64("hashes"), F.xxhash64(F.lit(1), "hashes")))
     open_ = open_.withColumn("class", F.when(F.col("common") == F.col("total"), F.col("class")).otherwise(F.concat_ws(":", F.lit("row"), "row")))
     members = scratch.store(open_.select("row", "doc_id", "total", "class"))
     classes = scratch.store(members.groupBy("class").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id")))
 
     # Without the copies, fewer shingles are shared.
-    single = open_.select("row", "doc_id", "total", "parts").join(classes.select("row"), "row", "left_semi")
-    packed = single.select("row", "doc_id", "total", F.explode("parts").alias("p")).select(
-        F.col("p.fragment").alias("fragment"),
-        F.array("row").alias("rows"),
-        F.array("doc_id").alias("ids"),
-        F.array("total").alias("totals"),
-        F.array((F.octet_length("p.hashes") / 8).cast("int")).alias("sizes"),
-        F.col("p.hashes").alias("hashes"),
-    )
-    near = scratch.store(gather(find_shared(packed, 0), percent).where(F.col("parts").isNotNull()))
+    single = open_.join(classes.select("row"), "row", "left_semi")
+    size = single.agg(F.sum("common")).first()[0] or 0
+    packed = segments_again(single, 1 + size * 8 // FRAGMENT_BYTES)
+    near = scratch.store(gather(find_shared(packed, counted=True), percent).where(F.col("hashes").isNotNull()))
     left = near.agg(F.sum("common")).first()[0] or 0
-    width = max(1, fragments // (1 + left * 8 // FRAGMENT_BYTES))
-    groups = groups_of(near, scratch, width, percent)
+    fragments = 1 + left * 8 // FRAGMENT_BYTES
+    groups = groups_of(near, scratch, fragments, percent)
 
     roots = classes.join(groups, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row"))
     roots = scratch.store(roots.select("class", "root", "first_id"))
     least = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = roots.join(least, "root").select("class", "component_id")
     grouped = members.join(named, "class").select("row", "doc_id", "total", "component_id")
-    alone = found.where(F.col("parts").isNull()).select("row", "doc_id", "total", F.col("doc_id").alias("component_id"))
+    alone = found.where(F.col("hashes").isNull()).select("row", "doc_id", "total", F.col("doc_id").alias("component_id"))
     real = lambda c: F.nullif(F.col(c), F.lit(NO_ID)).alias(c)
     return alone.unionByName(grouped).select("row", real("doc_id"), F.col("total").cast("long").alias("n_shingles"), real("component_id"))
 
