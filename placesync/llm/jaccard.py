@@ -217,7 +217,7 @@ class HashSet:
 
 
 def by_fragment(documents: DataFrame, fragments: int) -> DataFrame:
-    """Each document's shared hashes, one row per fragment that has some."""
+    """Each document's shared hashes, one row per fragment that has some; `rest` counts those in other fragments."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.arange(fragments + 1)
@@ -228,21 +228,28 @@ def by_fragment(documents: DataFrame, fragments: int) -> DataFrame:
                 at, f = np.nonzero(np.diff(cuts, axis=1))
                 pieces = [found[i][cuts[i, j] : cuts[i, j + 1]].tobytes() for i, j in zip(at.tolist(), f.tolist(), strict=True)]
                 named = [part.column(i).take(pa.array(at)) for i in (0, 1)]
+                rest = cuts[at, -1] - (cuts[at, f + 1] - cuts[at, f])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(f, pa.int32()), *named, pa.array(pieces, pa.binary())], names=["fragment", "row", "total", "hashes"]
+                    [pa.array(f, pa.int32()), *named, pa.array(rest, pa.int64()), pa.array(pieces, pa.binary())],
+                    names=["fragment", "row", "total", "rest", "hashes"],
                 )
 
-    return documents.select("row", "total", "hashes").mapInArrow(run, "fragment int, row long, total int, hashes binary")
+    return documents.select("row", "total", "hashes").mapInArrow(run, "fragment int, row long, total int, rest long, hashes binary")
 
 
-def overlaps(pairs: DataFrame, documents: DataFrame, fragments: int) -> DataFrame:
-    """Shared shingles of each pair (a, b): counted in each fragment, then summed."""
+def overlaps(pairs: DataFrame, documents: DataFrame, fragments: int, percent: int) -> DataFrame:
+    """Shared shingles of each pair (a, b): counted in each fragment, then summed.
+
+    A fragment leaves out a pair that can't be linked even if all that is left
+    of the two documents in other fragments were the same. So sums are exact
+    for linked pairs, and too small or missing only for others.
+    """
     partners = pairs.groupBy(F.col("a").alias("row")).agg(F.collect_list("b").alias("partners"))
-    rows = by_fragment(documents, fragments).join(partners, "row", "left").select("fragment", "row", "total", "hashes", "partners")
+    rows = by_fragment(documents, fragments).join(partners, "row", "left").select("fragment", "row", "total", "rest", "hashes", "partners")
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).combine_chunks()
-        rows, totals = table.column("row").to_numpy(), table.column("total").to_numpy()
+        rows, totals, rest = (table.column(c).to_numpy() for c in ("row", "total", "rest"))
         hashes = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")]
         sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
         hashes, starts = np.concatenate(hashes), np.concatenate([[0], np.cumsum(sizes)])
@@ -266,7 +273,8 @@ def overlaps(pairs: DataFrame, documents: DataFrame, fragments: int) -> DataFram
             inner = np.arange(len(pair)) - np.repeat(np.cumsum(sizes[a]) - sizes[a], sizes[a])
             found = known.contains(hashes[starts[a][pair] + inner] + own[b][pair] * np.uint64(3))
             both = np.bincount(pair[found], minlength=len(a))
-            k = both > 0
+            most = both + np.minimum(rest[a], rest[b])
+            k = (both > 0) & (most * (100 + percent) >= (totals[a].astype(np.int64) + totals[b]) * percent)
             arrays = [rows[a][k], rows[b][k], totals[a][k], totals[b][k], both[k]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["a", "b", "total_a", "total_b", "overlap"])
             begin = end
@@ -277,7 +285,7 @@ def overlaps(pairs: DataFrame, documents: DataFrame, fragments: int) -> DataFram
 
 def linked(pairs: DataFrame, documents: DataFrame, fragments: int, percent: int) -> DataFrame:
     """The pairs that are similar enough."""
-    found = overlaps(pairs.distinct(), documents, fragments)
+    found = overlaps(pairs.distinct(), documents, fragments, percent)
     return found.where(F.col("overlap") * 100 >= (F.col("total_a") + F.col("total_b") - F.col("overlap")) * percent).select("a", "b")
 
 
