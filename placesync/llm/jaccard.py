@@ -36,6 +36,8 @@ SHINGLE_WORDS, PERCENT = 5, 80
 FRAGMENT_BYTES = 12 << 20
 # Lists that give a document its first partners.
 FIRST_LISTS = 6
+# Hashes before the one at hand that tell whether a pair has met already.
+RECENT = 8
 # Elements that one comparison step looks up.
 STEP = 1 << 20
 NO_ID = (1 << 63) - 1
@@ -306,7 +308,9 @@ def within_reach(percent: int) -> Column:
 
 def open_lists(lists: DataFrame, groups: DataFrame | None, scratch: Scratch) -> DataFrame:
     """Documents (row, total, common, root) by rare shingle h and its place, where they are of different groups."""
-    rows = lists.select("row", "total", "common", F.posexplode("prefix").alias("place", "h"), F.size("prefix").alias("size"))
+    rows = lists.select("row", "total", "common", "prefix", F.posexplode("prefix").alias("place", "h"), F.size("prefix").alias("size"))
+    recent = F.slice("prefix", F.greatest(F.col("place") - RECENT + 1, F.lit(1)), F.least("place", F.lit(RECENT)))
+    rows = rows.withColumn("recent", recent).drop("prefix")
     if groups is None:
         return rows.withColumn("root", F.col("row"))
     rows = scratch.store(rows.join(groups, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row")).drop("node"))
@@ -325,10 +329,11 @@ def groups_of(documents: DataFrame, scratch: Scratch, fragments: int, percent: i
     links = scratch.store(linked(pairs.select(F.col("row").alias("a"), "b"), documents, fragments, percent))
     groups = scratch.store(components(links, scratch))
 
-    rows = open_lists(lists, groups, scratch).select("h", "row", "total", "common", "place", "root")
-    other = rows.select("h", F.col("row").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("total", "common", "place", "root")])
+    rows = open_lists(lists, groups, scratch).select("h", "row", "total", "common", "place", "recent", "root")
+    other = rows.select("h", F.col("row").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("total", "common", "place", "recent", "root")])
     across = rows.join(other, "h").where("root < root_b").where(fits("total", "total_b", percent)).where(within_reach(percent))
-    across = across.select(F.col("row").alias("a"), "b")
+    # Pairs that share a hash before this one have met there.
+    across = across.where(~F.arrays_overlap("recent", "recent_b")).select(F.col("row").alias("a"), "b")
     more = scratch.store(linked(across, documents, fragments, percent))
     return groups if more.isEmpty() else components(links.unionByName(more), scratch)
 
