@@ -199,17 +199,6 @@ class ByteCodec:
         return b"".join([bytes_of[i] for i in ids.tolist()]).decode(errors="replace")
 
 
-_CODECS: dict[int, ByteCodec] = {}
-
-
-def _codec(shared) -> ByteCodec:
-    """This process's codec for a broadcast vocabulary; its words stay known from task to task."""
-    key = hash(shared.value)
-    if key not in _CODECS:
-        _CODECS[key] = ByteCodec(shared.value)
-    return _CODECS[key]
-
-
 def read_vocabulary(spark: SparkSession, path: str):
     """Broadcast a vocabulary file (a few MB, whatever the data's size)."""
     with open(path, encoding="utf-8") as f:
@@ -224,7 +213,7 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids",
     shared = read_vocabulary(df.sparkSession, vocabulary)
 
     def make():
-        codec = _codec(shared)
+        codec = ByteCodec(shared.value)
 
         def run(texts: pa.Array) -> list[pa.Array]:
             coded = codec.encode(texts.to_pylist())
@@ -241,7 +230,7 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decode
     shared = read_vocabulary(df.sparkSession, vocabulary)
 
     def make():
-        codec = _codec(shared)
+        codec = ByteCodec(shared.value)
 
         def run(lists: pa.Array) -> list[pa.Array]:
             flat = np.asarray(lists.values, np.int32)

@@ -38,7 +38,8 @@ END_OF_DOCUMENT = 1
 # Tokens whose documents are packed together, and tokens of a step group.
 POOL_TOKENS = 1 << 22
 STEP_TOKENS = 1 << 16
-REMEMBERED_WORDS = 1_600_000
+# Distinct words that a task remembers; beyond it starts anew, with the same results.
+REMEMBERED_WORDS = 700_000
 
 PIECES = T.StructType(
     [
@@ -155,7 +156,7 @@ def pack(
     shared, largest = read_vocabulary(df.sparkSession, vocabulary), max(tiers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(shared)
+        tokenizer = WordTokenizer(shared.value)
         names = [f.name for f in PIECES]
         first = TaskContext.get().partitionId() << 36
         sequences = steps = 0
@@ -202,17 +203,6 @@ def pack(
     return df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, PIECES)
 
 
-_TOKENIZERS: dict[int, WordTokenizer] = {}
-
-
-def _tokenizer(shared) -> WordTokenizer:
-    """This process's tokenizer for a broadcast vocabulary; its words stay known from task to task."""
-    key = hash(shared.value)
-    if key not in _TOKENIZERS:
-        _TOKENIZERS[key] = WordTokenizer(shared.value)
-    return _TOKENIZERS[key]
-
-
 def default_vocabulary() -> str:
     """Path of word_bpe_49k.json in TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
