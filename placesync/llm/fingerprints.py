@@ -42,7 +42,7 @@ def anchors(column: str) -> Column:
     last = WINDOW - 2
     starts = F.slice(pairs, 1, F.greatest(F.size(pairs) - last, F.lit(0)))
     # Both ends against the least of what lies between.
-    between = lambda i: F.least(*[pairs[i + j] for j in range(1, last)])
+    between = lambda i: F.least(*[pairs[i + j] for j in range(1, last)])
     found = F.transform(
         starts,
         lambda x, i: F.when(

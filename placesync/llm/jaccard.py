@@ -168,7 +168,7 @@ def gather(shared: DataFrame, percent: int) -> DataFrame:
         common = np.bincount(owners, minlength=len(rows))
         cuts = np.concatenate([[0], np.cumsum(common)])
         enough = pa.array((totals > 0) & (common * 100 >= totals.astype(np.int64) * percent))
-        only = lambda at: pc.if_else(enough, blobs(np.concatenate([p[at] for p in parts])[order], cuts), pa.scalar(None, pa.binary()))
+        only = lambda at: pc.if_else(enough, blobs(np.concatenate([p[at] for p in parts])[order], cuts), pa.scalar(None, pa.binary()))
         counts = only(3) if parts[0][3] is not None else pa.nulls(len(rows), pa.binary())
         yield pa.RecordBatch.from_arrays(
             [*map(pa.array, (rows, ids, totals, common)), only(2), counts], names=["row", "doc_id", "total", "common", "hashes", "counts"]
@@ -374,7 +374,7 @@ def similar_documents(documents: DataFrame, scratch: Scratch, percent: int = PER
     named = roots.join(least, "root").select("class", "component_id")
     grouped = members.join(named, "class").select("row", "doc_id", "total", "component_id")
     alone = found.where(F.col("hashes").isNull()).select("row", "doc_id", "total", F.col("doc_id").alias("component_id"))
-    real = lambda c: F.nullif(F.col(c), F.lit(NO_ID)).alias(c)
+    real = lambda c: F.nullif(F.col(c), F.lit(NO_ID)).alias(c)
     return alone.unionByName(grouped).select("row", real("doc_id"), F.col("total").cast("long").alias("n_shingles"), real("component_id"))
 
 

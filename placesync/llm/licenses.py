@@ -83,10 +83,10 @@ def noticed(files: DataFrame, notices: dict[str, str] = NOTICES, least: float =
     found = found.withColumn("counts", F.transform("terms", lambda w: F.size(F.filter("words", lambda x: x == w))))
     found = found.withColumn("values", F.zip_with("terms", "counts", lambda w, n: F.element_at(weight, w) * n))
     found = found.withColumn("vector", F.map_from_arrays("terms", "values"))
-    total = lambda column, start, step: F.aggregate(column, F.lit(start), step)
+    total = lambda column, start, step: F.aggregate(column, F.lit(start), step)
     others = F.size("words") - total("counts", 0, lambda n, x: n + x)
     norm = F.sqrt(total("values", 0.0, lambda n, x: n + x * x) + others * rare * rare)
-    cosine = lambda v: sum((F.coalesce(F.try_element_at("vector", F.lit(w)), F.lit(0.0)) * x for w, x in v.items()), F.lit(0.0)) / norm
+    cosine = lambda v: sum((F.coalesce(F.try_element_at("vector", F.lit(w)), F.lit(0.0)) * x for w, x in v.items()), F.lit(0.0)) / norm
     scores = F.array(*[F.struct(cosine(v).alias("score"), F.lit(name).alias("license")) for name, v in vectors.items()])
     best = found.where(F.size("words") > 0).select("row", F.array_max(scores).alias("best")).where(F.col("best.score") >= least)
     return best.groupBy("row").agg(F.max("best").alias("best")).select("row", "best.license", F.least("best.score", F.lit(1.0)).alias("score"))

@@ -285,8 +285,8 @@ def secret_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds credentials: counts by pattern, and all places."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     found = with_secrets(documents, learn(documents), keep=False)
-    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id",
         *[count(k) for k in KINDS],

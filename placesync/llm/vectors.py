@@ -178,9 +178,9 @@ def in_blocks(placed: DataFrame, scratch: Scratch) -> DataFrame:
     )
     sizes = scratch.store(sizes.where("members > 0"))
     rows = placed.join(sizes, ["label", "list"])
-    own = lambda column, salt: F.pmod(F.xxhash64("row", F.lit(salt)), F.col(column)).cast("int")
-    every = lambda column: F.sequence(F.lit(0), F.col(column) - 1)
-    block = lambda m, q, member, query: F.struct(
+    own = lambda column, salt: F.pmod(F.xxhash64("row", F.lit(salt)), F.col(column)).cast("int")
+    every = lambda column: F.sequence(F.lit(0), F.col(column) - 1)
+    block = lambda m, q, member, query: F.struct(
         m.alias("member_block"), q.alias("query_block"), F.lit(member).alias("member"), F.lit(query).alias("query")
     )
     # A row that is a member and a query of one block comes there once.

@@ -325,7 +325,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """How each web page is stored after a trip through the archives: length and digest of its payload, and which page holds it."""
     scratch = Scratch(spark, "warc")
     records = read_archives(write_archives(read_table(spark, root, "pages"), scratch))
-    page = lambda column: F.split(column, ":")[2].cast("long")
+    page = lambda column: F.split(column, ":")[2].cast("long")
     return records.select(
         page("record_id").alias("page_id"),
         "payload_bytes",

@@ -23,7 +23,7 @@ WORDS = "the of and river stone cloud running quick étude maße niño 12 x".spl
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     pick = random.Random(7)
-    line = lambda n: " ".join(pick.choices(WORDS, k=n))
+    line = lambda n: " ".join(pick.choices(WORDS, k=n))
     base = [line(n) for n in (1, 3, 5, 40, 60, 80, 300, 5000)]
     near = [" ".join([*t.split()[:-1], "changed"]) for t in base[3:7]]
     return [*base, *near, base[4], base[4], None, None, "", " \n\t", "??", "z" * 20_000, "🙂" * 50, "X  y z 　\n\n end "]
@@ -104,7 +104,7 @@ def test_near_copies_equal_all_pairs(documents, spark):
         for j, (_, b) in enumerate(rows[:i]):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
-    least = lambda i: min((k for g, (k, _) in zip(group, rows) if g == group[i] and k is not None), default=None)
+    least = lambda i: min((k for g, (k, _) in zip(group, rows) if g == group[i] and k is not None), default=None)
     want = sorted((str(k), len(s), str(least(i))) for i, (k, s) in enumerate(rows))
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == want
     kept = jaccard.distinct_documents(documents)
@@ -127,8 +127,8 @@ def test_language_of_held_out_texts(spark, documents):
 
 def test_quality_of_held_out_texts(spark, documents):
     pick = random.Random(4)
-    good = lambda: " ".join(pick.choices(WORDS, k=30)) + "."
-    bad = lambda: " ".join([pick.choice(WORDS).upper() + "!!"] * 30)
+    good = lambda: " ".join(pick.choices(WORDS, k=30)) + "."
+    bad = lambda: " ".join([pick.choice(WORDS).upper() + "!!"] * 30)
     rows = [(i, good() if i % 2 else bad(), i % 2) for i in range(600)]
     examples = quality.with_statistics(spark.createDataFrame(rows, "doc_id long, text string, label int"))
     scratch = Scratch(spark, "t")
@@ -157,7 +157,7 @@ def test_known_secrets_and_their_places():
 
 def test_tagger_finds_what_the_patterns_miss(spark, documents):
     pick = random.Random(5)
-    code = lambda n: "".join(pick.choices("abcdefghkmnpq0123456789XYZ", k=n)) + "7"
+    code = lambda n: "".join(pick.choices("abcdefghkmnpq0123456789XYZ", k=n)) + "7"
     rows = [(f"set password={code(24)} now",) for _ in range(300)] + [(f"see order 2024-{i:06d} of may",) for i in range(300)]
     tagger = secrets.learn(spark.createDataFrame(rows, "text string"))
     text = f"the password {code(24)} is old"
