@@ -197,6 +197,34 @@ def test_licenses_from_notices_and_folders(spark):
     assert licenses.scan_licenses(df.limit(0), Scratch(spark, "t")).count() == 0
 
 
+def test_licenses_of_usual_files(spark):
+    full = licenses.standard_notices()
+    owner = "Copyright (c) 2019, Jane Doe\nAll rights reserved.\n\n"
+    gpl = (
+        "# This program is free software; you can redistribute it and/or\n# modify it under the terms of the GNU General Public License\n"
+        "# as published by the Free Software Foundation; either version 2\n# of the License, or (at your option) any later version.\n#\n"
+        "# This program is distributed in the hope that it will be useful.\n\nprint(1)\n"
+    )
+    comment = "".join(f" * {line}\n" for line in (owner + full["BSD-3-Clause"][-1]).split("\n"))
+    texts = [
+        ("MIT", "MIT License\n\nCopyright (c) 2019 Jane Doe"),
+        ("Apache-2.0", "                                 Apache License\n                           Version 2.0, January 2004\n"),
+        ("GPL-2.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n"),
+        ("GPL-2.0", gpl),
+        ("GPL-3.0", gpl.replace("version 2", "version 3")),
+        ("BSD-3-Clause", f"/*\n{comment} */\n" + "int count = next(count);\n" * 300),
+        ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+        ("Proprietary", owner),
+        *[(name, owner + full[name][-1]) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "Apache-2.0")],
+    ]
+    plain = [(None, f"the river runs past stone {i} and this cloud is of no use") for i in range(300)]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts + plain)], "row long, text string")
+    found = {r.row: r.license for r in licenses.noticed(df).collect()}
+    assert [found.get(i) for i in range(len(df.collect()))] == [name for name, _ in texts + plain]
+
+
 def test_edited_text_is_the_next_documents_start(spark, tmp_path):
     # Code points, not bytes, are counted.
     rows = [(1, "ééééüüüü"), (5, "🙂abc"), (9, None)]
