@@ -36,7 +36,7 @@ def with_pairs(df: DataFrame, text: str, column: str) -> DataFrame:
 def anchors(column: str) -> Column:
     """Position (in words, from 0) and hash of each anchor, after `with_pairs`.
 
-    A text of fewer than WINDOW words has each of its words as an anchor.
+    A text in which no run of words is one has each of its words as an anchor.
     """
     words, pairs = F.col(f"{column}_words"), F.col(f"{column}_pairs")
     last = WINDOW - 2
@@ -50,7 +50,9 @@ def anchors(column: str) -> Column:
         ),
     )
     single = F.transform(words, lambda w, i: F.struct(i.alias("position"), w.alias("hash")))
-    return F.when(F.size(words) < WINDOW, single).otherwise(F.filter(found, lambda a: a.isNotNull()))
+    # The list in a list lets the runs be computed once.
+    runs = F.array(F.filter(found, lambda a: a.isNotNull()))
+    return F.transform(runs, lambda a: F.when(F.size(a) > 0, a).otherwise(single))[0]
 
 
 def with_fingerprint(df: DataFrame, text: str, column: str) -> DataFrame:

@@ -178,6 +178,12 @@ def test_fingerprints_follow_an_edit(spark, documents):
     assert close > 0.8 and none == 0 and empty == 1
 
 
+def test_short_texts_have_fingerprints(spark):
+    rows = [(" ".join(f"w{i}x{j}" for j in range(5 + i % 2)),) for i in range(40)]
+    prints = [tuple(r.p) for r in fingerprints.with_fingerprint(spark.createDataFrame(rows, "text string"), "text", "p").collect()]
+    assert all(prints) and len(set(prints)) == 40
+
+
 def test_next_row_over_many_buckets(spark):
     rows = [(i * i, f"t{i}") for i in range(3000)]
     found = fingerprints.with_next(spark.createDataFrame(rows, "k long, v string"), Scratch(spark, "t"), "k", ["v"]).collect()
