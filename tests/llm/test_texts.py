@@ -184,6 +184,17 @@ def test_short_texts_have_fingerprints(spark):
     assert all(prints) and len(set(prints)) == 40
 
 
+def test_short_passage_of_long_texts_is_found(spark):
+    one, two = ([f"{side}{i}" for i in range(20_000)] for side in "ab")
+    passage = [f"p{i}" for i in range(60)]
+    rows = [(" ".join(one[:9000] + passage + one[9000:]), " ".join(two[:300] + passage + two[300:])), ("x y z", "q x y"), ("", "a b")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    df = fingerprints.with_anchors(fingerprints.with_anchors(df, "a", "one"), "b", "two")
+    long, short, none = [r[0] for r in df.select(fingerprints.shared_passages("one", "two")).collect()]
+    assert len(long) == 1 and 9000 <= long[0].position < 9004 and long[0].position - long[0].other == 8700 and 54 <= long[0].words <= 60
+    assert [tuple(p) for p in short] == [(0, 1, 2)] and none == []
+
+
 def test_next_row_over_many_buckets(spark):
     rows = [(i * i, f"t{i}") for i in range(3000)]
     found = fingerprints.with_next(spark.createDataFrame(rows, "k long, v string"), Scratch(spark, "t"), "k", ["v"]).collect()
