@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from placesync.llm.batches import Scratch
+from placesync.operators.ids import key_buckets
 from placesync.tables import read_table
 
 # Words of an anchor; its inner parts are pairs of words.
@@ -145,10 +146,9 @@ def with_next(df: DataFrame, scratch: Scratch, key: str, columns: list[str]) ->
     bucket also goes to the end of the one before. NULL keys come last. Rows
     with equal keys are in the order of a hash of `columns`.
     """
-    low, high, n = df.agg(F.min(key), F.max(key), F.count("*")).first()
-    low, high = low or 0, high or 0
-    width = max(1, (high - low + 1) * BUCKET_ROWS // max(1, n))
-    df = df.withColumn("__bucket", F.coalesce(F.floor((F.col(key) - low) / width), F.lit((high - low) // width + 1)))
+    known = df.where(F.col(key).isNotNull())
+    known = key_buckets(known, key, known.count(), BUCKET_ROWS)
+    df = known.unionByName(df.where(F.col(key).isNull()).withColumn("__bucket", F.lit(1 << 62)))
     firsts = df.groupBy("__bucket").agg(F.min(key).alias("__first"))
     # One row per bucket, whatever the rows hold.
     order = Window.orderBy("__bucket")

@@ -201,6 +201,16 @@ def test_next_row_over_many_buckets(spark):
     assert {(r.v, r.next_v) for r in found} == {(f"t{i}", f"t{(i + 1) % 3000}") for i in range(3000)}
 
 
+def test_far_off_key_leaves_buckets_even(spark, monkeypatch):
+    sizes = []
+    store = Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda self, df: sizes.append(df.count()) or store(self, df))
+    df = spark.createDataFrame([(i,) for i in [*range(5000), 10**15, None]], "k long")
+    found = {r.k: r.next_k for r in fingerprints.with_next(df, Scratch(spark, "t"), "k", ["k"]).collect()}
+    assert found == {**{i: i + 1 for i in range(4999)}, 4999: 10**15, 10**15: None, None: 0}
+    assert sizes[0] >= 5
+
+
 def test_licenses_from_notices_and_folders(spark):
     mit, gpl = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
     files = [("a/LICENSE", mit), ("a/b/c/x.py", "code"), ("a/b/y.py", f"Some words.\n{gpl}\nMore."), ("a/d/COPYING.txt", gpl)]
