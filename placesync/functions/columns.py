@@ -18,6 +18,8 @@ ColumnOrName = Column | str
 INT_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # Date text: exactly YYYY-MM-DD (the calendar check is a cast).
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# What separates the words of a name.
+NOT_IN_WORDS = r"[^\p{L}\p{Nd}]+"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -116,3 +118,21 @@ def audit_timestamp(c: ColumnOrName) -> Column:
     """
     t = _col(c).cast("timestamp_ntz") + F.expr("INTERVAL '0.5' SECOND")
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t))
+
+
+def name_trigrams(c: ColumnOrName) -> Column:
+    """The distinct three-character pieces of a name's words, in alphabetical order.
+
+    Words are runs of letters and digits of any script, in lower case. Each is
+    padded by two spaces before and one after, so its start weighs more than
+    its end. NULL gives NULL; a name without letters and digits gives an empty
+    array. Case, punctuation, spacing and the order of words make no difference.
+    """
+    words = F.filter(F.split(F.lower(_col(c)), NOT_IN_WORDS), lambda w: w != F.lit(""))
+    pieces = F.transform(
+        words,
+        lambda w: F.transform(
+            F.sequence(F.lit(1), F.char_length(w) + 1), lambda i: F.substring(F.concat(F.lit("  "), w, F.lit(" ")), i, F.lit(3))
+        ),
+    )
+    return F.array_sort(F.array_distinct(F.flatten(pieces)))
