@@ -59,6 +59,8 @@ ADMIN5_SCHEMA = _struct(("geonameid", _LONG), ("adm5code", _STR))
 
 STATE_SCHEMA = _struct(("name", _STR), ("last_synced", _DATE))
 FEED_DAYS_SCHEMA = _struct(("feed_date", _DATE), ("kind", _STR), ("checked_at", _TS), ("status", _STR))
+# The publisher's own row counts of the daily files; a day's file may be announced in several pieces.
+FEED_COUNTS_SCHEMA = _struct(("feed_date", _DATE), ("kind", _STR), ("row_count", _LONG))
 
 # The live serving table before it learns about publisher keys.
 LEGACY_SCHEMA = _struct(
@@ -83,9 +85,6 @@ SERVING_COLUMNS = [f.name for f in SERVING_SCHEMA.fields]
 
 ACCOUNT_SCHEMA = _struct(("account_id", _LONG), ("city_id", _LONG), ("created_at", _TS))
 
-# Typed view of a change row, as the serving sync stages it.
-TYPED_FIELDS_SCHEMA = _struct(("elevation", T.IntegerType()), ("dem", T.IntegerType()), ("modification_date", _DATE))
-
 COORDINATE_TYPE = _COORD
 NAMES_TYPE = _NAMES
 
@@ -99,6 +98,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "place_deletes": DELETE_SCHEMA,
     "sync_state": STATE_SCHEMA,
     "feed_days": FEED_DAYS_SCHEMA,
+    "feed_counts": FEED_COUNTS_SCHEMA,
     "legacy_cities": LEGACY_SCHEMA,
     "accounts": ACCOUNT_SCHEMA,
 }

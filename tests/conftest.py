@@ -22,6 +22,7 @@ TABLES = (
     "place_deletes",
     "sync_state",
     "feed_days",
+    "feed_counts",
     "legacy_cities",
     "accounts",
 )
