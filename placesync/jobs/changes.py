@@ -277,8 +277,9 @@ def _sync(
     store = store or TableStore(spark, new_work_dir(spark, f"daily_sync_{kind}"))
     table = "places" if kind == "raw" else "serving"
     base = store.version_path(table, "base")
-    if store.current(sync.state_key(DEFAULT_FEED, table)) is None and not store.is_complete(base):
-        write_new(t.places if kind == "raw" else flat_table(spark, root), base)
+    if store.current(DEFAULT_FEED, table) is None and not store.is_complete(base):
+        # What a killed run left unfinished stays; the table goes to the next free folder.
+        base = write_new(t.places if kind == "raw" else flat_table(spark, root), store.new_path(table, "base"))
     inputs = (store, base, t.place_changes, t.place_deletes, t.sync_state, t.feed_days, run_date)
     if kind == "raw":
         return sync.daily_sync_raw(*inputs, collapse=collapse).table

@@ -11,7 +11,6 @@ from placesync.operators import checks, ids, joins, projections
 from placesync.plans import flatten, reports
 from placesync.plans.store import TableStore
 from placesync.session import new_work_dir
-from placesync.sources.sinks import replace_table
 from placesync.tables import Tables
 
 # Region keys of a place; NULL when any part is NULL.
@@ -170,28 +169,18 @@ def flatten_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return flat_table(spark, root)
 
 
-def full_import(spark: SparkSession, root: str) -> DataFrame:
+def full_import(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Load, check, store and flatten the snapshot; returns the stored flat table.
 
     The raw tables are read by their declared schemas, keys are checked before
     anything is written, the raw tables are replaced, and the flat table is
-    replaced as a whole, so a rerun never holds two copies of a place.
+    replaced as a whole, so a rerun on the same `store` never holds two copies
+    of a place.
     """
     t = Tables(spark, root, declared=True)
     places, a1, a2, a5 = t.places, t.admin1_codes, t.admin2_codes, t.admin5_codes
-    checks.require_primary_key(places, "geonameid", "places")
-    checks.require_primary_key(a1, "code", "admin1_codes")
-    checks.require_primary_key(a2, "code", "admin2_codes")
-    store = TableStore(spark, new_work_dir(spark, "full_import"))
-    raw = {}
-    for name, df in (("places", places), ("admin1_codes", a1), ("admin2_codes", a2), ("admin5_codes", a5)):
-        raw[name] = store.read(replace_table(df, store.version_path(name, "current")))
-    flat = flatten.flatten_snapshot(
-        raw["places"], raw["admin1_codes"], raw["admin2_codes"], largest_id(t.legacy_cities), RUN_TS
-    )
-    path = replace_table(flat, store.version_path("flat", "current"))
-    store.record("flat", None, path, None)
-    return store.read(path)
+    store = store or TableStore(spark, new_work_dir(spark, "full_import"))
+    return flatten.import_snapshot(store, places, a1, a2, a5, largest_id(t.legacy_cities), RUN_TS)
 
 
 UNRESOLVED_PLACES_SQL = """

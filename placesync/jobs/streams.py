@@ -8,7 +8,6 @@ from placesync.jobs.params import RUN_TS
 from placesync.jobs.snapshot import flat_table
 from placesync.plans.incremental import DEFAULT_FEED
 from placesync.plans.store import TableStore
-from placesync.plans.sync import state_key
 from placesync.schemas import FEED_COUNTS_SCHEMA
 from placesync.session import new_work_dir
 from placesync.sources.sinks import write_new
@@ -30,7 +29,7 @@ def _run(spark: SparkSession, root: str, kind: str) -> DataFrame:
         changes, deletes, fetches, store, base, t.sync_state, f"{work}/_checkpoint", kind=kind, run_ts=RUN_TS
     )
     query.awaitTermination()
-    return store.read(store.current(state_key(DEFAULT_FEED, "serving" if kind == "serving" else "places")).table_path)
+    return store.read(store.current(DEFAULT_FEED, "serving" if kind == "serving" else "places").table_path)
 
 
 def stream_sync(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ check; the large target is scanned once and never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,8 +43,7 @@ def upsert_rows(
     src = source.select(*target.columns)
     if not unique_source:
         src = require_unique_key(src, key)
-    src = bounded_broadcast(src, known_rows=known_rows)
-    keys = src.select(F.col(key).alias("__k"))
+    keys = bounded_broadcast(src.select(F.col(key).alias("__k")), known_rows=known_rows)
     return target.join(keys, F.col(key) == keys["__k"], "left_anti").unionByName(src)
 
 
@@ -55,6 +54,7 @@ def upsert_columns(
     set_columns: Mapping[str, Column],
     prepare_inserts: Callable[[DataFrame], DataFrame],
     known_rows: int | None = None,
+    change: str | None = None,
 ) -> DataFrame:
     """Update `set_columns` of existing keys and insert the other source rows.
 
@@ -62,7 +62,8 @@ def upsert_columns(
     columns; NULL results overwrite old values (the match flag, not the
     value, decides). Other target columns, such as ids and timestamps, are
     kept. `prepare_inserts` turns new source rows into full target rows.
-    The source must hold one row per key; `known_rows` bounds its size.
+    The source must hold one row per key; `known_rows` bounds its size. With
+    `change`, a column of that name says which rows were 'updated' or 'inserted'.
     """
     src = bounded_broadcast(source, known_rows=known_rows)
     hit = src.select(
@@ -73,21 +74,16 @@ def upsert_columns(
         *[
             (F.when(F.col("__hit"), F.col(f"__new_{c}")).otherwise(F.col(c)) if c in set_columns else F.col(c)).alias(c)
             for c in target.columns
-        ]
+        ],
+        *([F.when(F.col("__hit"), "updated").alias(change)] if change else []),
     )
     present = target.select(F.col(key).alias("__k")).join(src.select(F.col(key).alias("__k")), "__k", "left_semi")
     new = src.join(present, F.col(key) == present["__k"], "left_anti")
-    return updated.unionByName(prepare_inserts(new).select(*target.columns))
+    inserted = prepare_inserts(new).select(*target.columns, *([F.lit("inserted").alias(change)] if change else []))
+    return updated.unionByName(inserted)
 
 
 def insert_if_absent(target: DataFrame, source: DataFrame, key: str = "name") -> DataFrame:
     """`ON CONFLICT DO NOTHING`: add source rows whose key is new; existing rows win."""
     src = source.dropDuplicates([key])
     return target.unionByName(src.join(target.select(key), key, "left_anti").select(*target.columns))
-
-
-def keyed_union(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

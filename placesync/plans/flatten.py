@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placesync.functions.columns import audit_timestamp, most_specific_name, to_coordinate
+from placesync.operators.checks import require_primary_key
 from placesync.operators.ids import assign_ids
 from placesync.operators.joins import lookup_admin1, lookup_admin2
 from placesync.operators.projections import apply_defaults, project_snapshot
+from placesync.plans.incremental import DEFAULT_FEED
+from placesync.plans.store import TableStore
 from placesync.schemas import SERVING_COLUMNS
+from placesync.sources.sinks import replace_table
 
 
 def run_timestamp(run_ts: datetime | str) -> Column:
@@ -52,3 +56,28 @@ def flatten_snapshot(
     )
     return flat.select(*SERVING_COLUMNS)
 
+
+def import_snapshot(
+    store: TableStore,
+    places: DataFrame,
+    admin1: DataFrame,
+    admin2: DataFrame,
+    admin5: DataFrame,
+    start_after: int,
+    run_ts: datetime | str,
+    feed: str = DEFAULT_FEED,
+) -> DataFrame:
+    """Replace the stored raw tables and the flat table built from them; returns the stored flat table.
+
+    A NULL or repeated key in the places or in the first- or second-level
+    lookup stops the import before anything is written.
+    """
+    require_primary_key(places, "geonameid", "places")
+    require_primary_key(admin1, "code", "admin1_codes")
+    require_primary_key(admin2, "code", "admin2_codes")
+    raw = {"places": places, "admin1_codes": admin1, "admin2_codes": admin2, "admin5_codes": admin5}
+    stored = {name: store.read(replace_table(df, f"{store.root}/raw/{name}")) for name, df in raw.items()}
+    flat = flatten_snapshot(stored["places"], stored["admin1_codes"], stored["admin2_codes"], start_after, run_ts)
+    path = replace_table(flat, f"{store.root}/flat")
+    store.record(feed, "flat", None, path)
+    return store.read(path)

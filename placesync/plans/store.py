@@ -9,34 +9,57 @@ was written but never recorded.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placesync.sources.sinks import is_complete
+from placesync.sources.sinks import free_path, is_complete
+
+# What a feed day did to a table, as counted while the table was written.
+DAY_COUNTS = ("deleted_rows", "updated_rows", "inserted_rows", "quarantined_rows", "table_rows")
+_COUNT_FIELDS = [T.StructField(c, T.LongType(), True) for c in DAY_COUNTS]
 
 STORE_STATE_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType(), False),
+        T.StructField("table", T.StringType(), False),
         T.StructField("last_synced", T.DateType(), True),
         T.StructField("table_path", T.StringType(), True),
         T.StructField("max_issued_id", T.LongType(), True),
+        T.StructField("run_date", T.DateType(), True),
+        *_COUNT_FIELDS,
         T.StructField("recorded_at", T.TimestampNTZType(), False),
     ]
 )
+NOTE_SCHEMA = T.StructType(
+    [
+        T.StructField("table", T.StringType(), False),
+        T.StructField("label", T.StringType(), False),
+        T.StructField("table_path", T.StringType(), False),
+        T.StructField("max_issued_id", T.LongType(), True),
+        *_COUNT_FIELDS,
+    ]
+)
 
 
 @dataclass(frozen=True)
 class StateRow:
-    name: str
     last_synced: date | None
     table_path: str | None
     max_issued_id: int | None
 
 
+@dataclass(frozen=True)
+class WrittenTable:
+    """What is known of a table that was written for a feed day: the largest id issued so far, and its counts."""
+
+    max_issued_id: int | None = None
+    counts: dict[str, int] = field(default_factory=dict)
+
+
 class TableStore:
     """Versioned tables under `root`, with their state rows in `root/_state`."""
 
@@ -51,6 +74,14 @@ class TableStore:
     def version_path(self, table: str, label: str) -> str:
         return f"{self.root}/{table}/as_of={label}"
 
+    def new_path(self, table: str, label: str) -> str:
+        """A folder for a version of a table that nothing lies in yet."""
+        return free_path(self.spark, self.version_path(table, label))
+
+    def beside(self, path: str, table: str) -> str:
+        """Where `table` keeps what belongs to the version at `path`."""
+        return f"{self.root}/{table}/{path.rsplit('/', 1)[1]}"
+
     def is_complete(self, path: str) -> bool:
         return is_complete(self.spark, path)
 
@@ -60,45 +91,54 @@ class TableStore:
             return self.spark.createDataFrame([], STORE_STATE_SCHEMA)
         return self.spark.read.schema(STORE_STATE_SCHEMA).parquet(self.state_path)
 
-    def first_day(self, name: str) -> date | None:
-        """The day that the first state row of `name` started from."""
-        row = self.state().where(F.col("name") == name).orderBy("recorded_at").select("last_synced").first()
-        return row["last_synced"] if row else None
+    def _rows(self, name: str, table: str) -> DataFrame:
+        return self.state().where((F.col("name") == name) & (F.col("table") == table))
 
-    def current(self, name: str, before: date | None = None) -> StateRow | None:
-        """The newest state row of `name` (of a day before `before`): latest day, then latest record."""
-        w = Window.partitionBy("name").orderBy(F.col("last_synced").desc_nulls_last(), F.col("recorded_at").desc())
-        rows = (
-            self.state()
-            .where(F.col("name") == name)
-            .where(F.lit(True) if before is None else F.col("last_synced") < F.lit(before))
-            .withColumn("__rn", F.row_number().over(w))
-            .where("__rn = 1")
-            .collect()
-        )
-        if not rows:
-            return None
-        r = rows[0]
-        return StateRow(r["name"], r["last_synced"], r["table_path"], r["max_issued_id"])
+    def first_day(self, name: str, table: str) -> date | None:
+        """The day that the first dated state row of a feed's table started from."""
+        row = self._rows(name, table).where("last_synced IS NOT NULL").orderBy("recorded_at").select("last_synced").first()
+        return row["last_synced"] if row else None
 
-    def record(self, name: str, last_synced: date | None, table_path: str | None, max_issued_id: int | None) -> None:
-        """Append one state row; this publishes `table_path` as current."""
+    def current(self, name: str, table: str, before: date | None = None) -> StateRow | None:
+        """The newest state row of a feed's table (of a day before `before`): latest day, then latest record."""
+        rows = self._rows(name, table).where(F.lit(True) if before is None else F.col("last_synced") < F.lit(before))
+        newest = rows.orderBy(F.col("last_synced").desc_nulls_last(), F.col("recorded_at").desc())
+        r = newest.select("last_synced", "table_path", "max_issued_id").first()
+        return StateRow(*r) if r else None
+
+    def day_counts(self, name: str, table: str) -> DataFrame:
+        """What each applied feed day did to a feed's table, by its latest record."""
+        latest = F.max_by(F.struct("run_date", *DAY_COUNTS, F.col("max_issued_id").alias("last_id")), "recorded_at").alias("day")
+        applied = self._rows(name, table).where("run_date IS NOT NULL")
+        return applied.groupBy(F.col("last_synced").alias("feed_date")).agg(latest).select("feed_date", "day.*")
+
+    def record(
+        self,
+        name: str,
+        table: str,
+        last_synced: date | None,
+        table_path: str | None,
+        written: WrittenTable = WrittenTable(),
+        run_date: date | None = None,
+    ) -> None:
+        """Append one state row of feed `name`; this publishes `table_path` as the current `table`."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        row = [(name, last_synced, table_path, max_issued_id, now)]
+        counts = [written.counts.get(c) for c in DAY_COUNTS]
+        row = [(name, table, last_synced, table_path, written.max_issued_id, run_date, *counts, now)]
         self.spark.createDataFrame(row, STORE_STATE_SCHEMA).coalesce(1).write.mode("append").parquet(self.state_path)
 
-    def note_issued(self, path: str, max_issued_id: int) -> None:
-        """Keep the largest id issued for the table at `path`, whose row may be gone from it again."""
-        row = [(max_issued_id,)]
-        self.spark.createDataFrame(row, "id long").coalesce(1).write.mode("overwrite").parquet(self._issued_path(path))
+    def note(self, table: str, label: str, path: str, written: WrittenTable) -> None:
+        """Keep what is known of the complete table at `path`, which is not published yet."""
+        row = [(table, label, path, written.max_issued_id, *[written.counts.get(c) for c in DAY_COUNTS])]
+        self.spark.createDataFrame(row, NOTE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_written")
 
-    def issued(self, path: str) -> int:
-        """The id kept by `note_issued`, or the largest in the table."""
-        noted = self._issued_path(path)
-        return self.read(noted if self.is_complete(noted) else path).agg(F.max("id")).first()[0] or 0
-
-    def _issued_path(self, path: str) -> str:
-        return f"{self.root}/_issued/{'/'.join(path.rsplit('/', 2)[1:])}"
+    def noted(self, table: str, label: str) -> tuple[str, WrittenTable] | None:
+        """Address and facts of the table that `note` kept for a label, if any."""
+        notes = f"{self.root}/_written"
+        if not self.is_complete(notes):
+            return None
+        r = self.read(notes, NOTE_SCHEMA).where((F.col("table") == table) & (F.col("label") == label)).first()
+        return r and (r["table_path"], WrittenTable(r["max_issued_id"], {c: r[c] for c in DAY_COUNTS if r[c] is not None}))
 
     def read(self, path: str, schema=None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

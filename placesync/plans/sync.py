@@ -21,7 +21,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from placesync.functions.columns import most_specific_name, to_coordinate
@@ -29,21 +29,29 @@ from placesync.operators.ids import assign_ids
 from placesync.operators.joins import admin1_key, admin2_key, delete_by_keys, lookup
 from placesync.operators.merges import upsert_columns, upsert_rows
 from placesync.operators.projections import project_delta
+from placesync.operators.sizing import bounded_broadcast
 from placesync.operators.windows import latest_per_key
 from placesync.plans.flatten import run_timestamp
 from placesync.plans.incremental import DEFAULT_FEED, DEFAULT_LAST_SYNCED, pending_changes
 from placesync.plans.quarantine import split_quarantine
-from placesync.plans.store import TableStore
+from placesync.plans.store import DAY_COUNTS, StateRow, TableStore, WrittenTable
 from placesync.schemas import PLACE_COLUMNS, PLACE_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA
 from placesync.sources.sinks import write_new
 
 log = logging.getLogger(__name__)
 
+# Names of what is stored beside a serving table: change rows set aside, and serving rows that deletes removed.
+QUARANTINE, REMOVED = "quarantine", "removed"
+
 
 class MissingFeedDay(RuntimeError):
     """A pending day whose files never landed stops the run."""
 
 
+def _as_date(d: date | str | None) -> date | None:
+    return date.fromisoformat(d) if isinstance(d, str) else d
+
+
 def _day(d: date | str) -> Column:
     return F.lit(str(d)).cast("date")
 
@@ -120,20 +128,14 @@ def serving_delta(
 
 @dataclass
 class ServingDay:
+    """A day's serving table, with `change` telling 'updated' and 'inserted' rows; the rows that deletes removed;
+    and the change rows set aside."""
+
     table: DataFrame
-    inserts: DataFrame
+    removed: DataFrame
     quarantined: DataFrame
 
 
-def max_issued_id(written: DataFrame, start_after: int) -> int | None:
-    """Largest id above `start_after` in a written table (None if none was issued).
-
-    The pushed-down `id > start_after` filter lets Parquet statistics skip the
-    row groups of old rows, so this reads little more than the new rows.
-    """
-    return written.where(F.col("id") > F.lit(start_after)).agg(F.max("id")).first()[0]
-
-
 def apply_serving_day(
     serving: DataFrame,
     mods: DataFrame,
@@ -146,23 +148,21 @@ def apply_serving_day(
 ) -> ServingDay:
     """One day on the serving table; see `apply_serving_changes`."""
     n_mods, n_dels = bounds if bounds is not None else day_bounds(mods, deletes)
-    kept = delete_by_keys(serving.select(*SERVING_COLUMNS), deletes, known_rows=n_dels)
+    serving = serving.select(*SERVING_COLUMNS)
+    kept = delete_by_keys(serving, deletes, known_rows=n_dels)
+    gone = bounded_broadcast(deletes.select(F.col("geonameid").alias("__gone")).distinct(), known_rows=n_dels)
+    removed = serving.select("id", "geonameid", "city").join(gone, F.col("geonameid") == F.col("__gone"), "left_semi")
     good, bad = split_quarantine(mods)
     delta = serving_delta(newest_changes(good), admin1, admin2)
     ts = run_timestamp(run_ts)
     sets = {c: F.col(c) for c in UPDATED_COLUMNS}
     sets["timezone"] = F.coalesce(F.col("timezone"), F.lit("UTC"))
-    captured: dict[str, DataFrame] = {}
 
     def inserts(new: DataFrame) -> DataFrame:
-        rows = assign_ids(new, "geonameid", start_after, known_rows=n_mods).withColumns(
-            {"inserted_at": ts, "updated_at": ts}
-        )
-        captured["inserts"] = rows
-        return rows
+        return assign_ids(new, "geonameid", start_after, known_rows=n_mods).withColumns({"inserted_at": ts, "updated_at": ts})
 
-    table = upsert_columns(kept, delta, "geonameid", sets, inserts, known_rows=n_mods)
-    return ServingDay(table.select(*SERVING_COLUMNS), captured["inserts"], bad)
+    table = upsert_columns(kept, delta, "geonameid", sets, inserts, known_rows=n_mods, change="change")
+    return ServingDay(table, removed, bad)
 
 
 def apply_serving_changes(
@@ -183,7 +183,8 @@ def apply_serving_changes(
     run time, and their time zone as is. With `admin1`/`admin2` the region is
     resolved to a name instead of the bare first-level code.
     """
-    return apply_serving_day(serving, mods, deletes, start_after, run_ts, admin1, admin2, bounds).table
+    day = apply_serving_day(serving, mods, deletes, start_after, run_ts, admin1, admin2, bounds)
+    return day.table.select(*SERVING_COLUMNS)
 
 
 # --------------------------------------------------------------------- the fold
@@ -200,8 +201,8 @@ class SyncResult:
 
 
 DayHook = Callable[[date, str], None]
-DayApplier = Callable[..., "int | None"]
-SpanApplier = Callable[..., "int | None"]
+DayApplier = Callable[..., WrittenTable]
+SpanApplier = Callable[..., WrittenTable]
 
 
 def _plan_days(state: DataFrame, feed_days: DataFrame, run_date, catch_up: bool, feed: str, default: date):
@@ -221,24 +222,23 @@ def rows_per_day(changes: DataFrame, deletes: DataFrame, days: list[date]) -> di
     return {r["feed_date"]: (int(r["m"]), int(r["d"])) for r in counts}
 
 
-def state_key(feed: str, table: str) -> str:
-    """Name of the state rows of one table that is kept by one feed."""
-    return f"{feed}/{table}"
-
-
 def start_state(
     store: TableStore, feed: str, table: str, base_path: str, state: DataFrame, default: date, with_ids: bool
-):
-    """Current (day, table path, high-water id) of a feed's table, seeding the store on first use."""
-    cur = store.current(state_key(feed, table))
-    if cur is not None:
-        return cur.last_synced, cur.table_path, cur.max_issued_id
+) -> StateRow:
+    """Current state of a feed's table, seeding the store on first use.
+
+    A table that was published without a day (by an import or a cutover) starts
+    at the feed's stored day and keeps its id high-water mark.
+    """
+    cur = store.current(feed, table)
+    if cur is not None and cur.last_synced is not None:
+        return cur
     seeded = state.where(F.col("name") == feed).agg(F.max("last_synced")).first()[0] or default
-    hw = None
-    if with_ids:
-        hw = store.read(base_path).agg(F.max("id")).first()[0] or 0
-    store.record(state_key(feed, table), seeded, base_path, hw)
-    return seeded, base_path, hw
+    if cur is None:
+        issued = (store.read(base_path).agg(F.max("id")).first()[0] or 0) if with_ids else None
+        cur = StateRow(None, base_path, issued)
+    store.record(feed, table, seeded, cur.table_path, WrittenTable(cur.max_issued_id))
+    return StateRow(seeded, cur.table_path, cur.max_issued_id)
 
 
 def apply_pending_day(
@@ -252,9 +252,9 @@ def apply_pending_day(
     deletes: DataFrame,
     bounds: tuple[int, int] | None,
     apply_day: DayApplier,
-    with_ids: bool,
     on_table_written: DayHook | None = None,
     revision: str = "",
+    run_date: date | str | None = None,
 ) -> tuple[str, int | None]:
     """Apply one ready day and record it; returns the new (table path, high-water id).
 
@@ -265,19 +265,21 @@ def apply_pending_day(
     and then its state row is recorded. A `revision` names another version of
     the day, for rows that arrived after it was first applied.
     """
-    path = store.version_path(table, day.isoformat() + revision)
+    label = day.isoformat() + revision
     if bounds is None:
         path = current_path
-    elif store.is_complete(path):
+        written = WrittenTable(hw, {**dict.fromkeys(DAY_COUNTS, 0), "table_rows": store.read(path).count()})
+    elif (noted := store.noted(table, label)) is not None:
         log.warning("feed day %s was written but not recorded; recording it", day)
-        if with_ids:
-            hw = max(hw or 0, store.issued(path))
+        path, written = noted
     else:
-        hw = apply_day(store.read(current_path), mods, deletes, hw, day, path, bounds)
+        path = store.new_path(table, label)
+        written = apply_day(store.read(current_path), mods, deletes, hw, day, path, bounds)
+        store.note(table, label, path, written)
         if on_table_written is not None:
             on_table_written(day, path)
-    store.record(state_key(feed, table), day, path, hw)
-    return path, hw
+    store.record(feed, table, day, path, written, _as_date(run_date))
+    return path, written.max_issued_id
 
 
 def daily_sync(
@@ -310,7 +312,8 @@ def daily_sync(
     result equals the day-by-day fold.
     """
     spark = changes.sparkSession
-    last, current_path, hw = start_state(store, feed, table, base_path, state, default, with_ids)
+    start = start_state(store, feed, table, base_path, state, default, with_ids)
+    last, current_path, hw = start.last_synced, start.table_path, start.max_issued_id
     recorded = spark.createDataFrame([(feed, last)], "name string, last_synced date")
     plan = _plan_days(recorded, feed_days, run_date, catch_up, feed, default)
     busy = rows_per_day(changes, deletes, [d for d, s in plan if s == "ready"])
@@ -328,19 +331,20 @@ def daily_sync(
             todo.append(day)
         busy_days = [d for d in todo if d in busy]
         if todo:
-            path = store.version_path(table, todo[-1].isoformat())
-            if busy_days and store.is_complete(path):
+            label = f"{todo[0].isoformat()}_{todo[-1].isoformat()}"
+            path, written = current_path, WrittenTable(hw)
+            if busy_days and (noted := store.noted(table, label)) is not None:
                 log.warning("feed days up to %s were written but not recorded; recording them", todo[-1])
-                if with_ids:
-                    hw = max(hw or 0, store.issued(path))
+                path, written = noted
             elif busy_days:
+                path = store.new_path(table, label)
                 bound = sum(m + d for m, d in (busy[x] for x in busy_days))
-                hw = apply_span(store.read(current_path), changes, deletes, busy_days, hw, path, bound)
+                written = apply_span(store.read(current_path), changes, deletes, busy_days, hw, path, bound)
+                store.note(table, label, path, written)
                 if on_table_written is not None:
                     on_table_written(todo[-1], path)
-            else:
-                path = current_path
-            store.record(state_key(feed, table), todo[-1], path, hw)
+            hw = written.max_issued_id
+            store.record(feed, table, todo[-1], path, written)
             current_path, last = path, todo[-1]
             result.applied.extend(todo)
         result.table = store.read(current_path)
@@ -357,7 +361,7 @@ def daily_sync(
             break
         current_path, hw = apply_pending_day(
             store, feed, table, day, current_path, hw, day_rows(changes, day), day_rows(deletes, day),
-            busy.get(day), apply_day, with_ids, on_table_written,
+            busy.get(day), apply_day, on_table_written, run_date=run_date,
         )
         last = day
         result.applied.append(day)
@@ -370,8 +374,9 @@ def raw_day_applier() -> DayApplier:
     """Applies one day with the raw rule and writes the day's table."""
 
     def apply_day(table, mods, dels, hw, day, path, bounds):
-        write_new(apply_raw_changes(table, mods, dels, bounds), path, overwrite=True)
-        return hw
+        after = Observation()
+        write_new(apply_raw_changes(table, mods, dels, bounds).observe(after, F.count(F.lit(1)).alias("table_rows")), path)
+        return WrittenTable(hw, after.get)
 
     return apply_day
 
@@ -381,8 +386,8 @@ def raw_span_applier() -> SpanApplier:
     from placesync.plans.catchup import catch_up_raw
 
     def apply_span(table, changes, deletes, days, hw, path, bound):
-        write_new(catch_up_raw(table, changes, deletes, days, bound), path, overwrite=True)
-        return hw
+        write_new(catch_up_raw(table, changes, deletes, days, bound), path)
+        return WrittenTable(hw)
 
     return apply_span
 
@@ -395,13 +400,11 @@ def serving_span_applier(
 
     def apply_span(table, changes, deletes, days, hw, path, bound):
         out, numbered, bad = catch_up_serving(table, changes, deletes, days, hw, run_ts, admin1, admin2, bound)
-        label = f"{days[0].isoformat()}_{days[-1].isoformat()}"
-        bad.write.mode("overwrite").parquet(store.version_path("quarantine", label))
         # A row inserted and deleted within the span has used up its id.
         issued = max(hw or 0, numbered.agg(F.max("__id")).first()[0] or 0)
-        store.note_issued(path, issued)
-        write_new(out, path, overwrite=True)
-        return issued
+        write_new(out, path)
+        write_new(bad, store.beside(path, QUARANTINE))
+        return WrittenTable(issued)
 
     return apply_span
 
@@ -409,14 +412,29 @@ def serving_span_applier(
 def serving_day_applier(
     store: TableStore, run_ts: datetime | str, admin1: DataFrame | None = None, admin2: DataFrame | None = None
 ) -> DayApplier:
-    """Applies one day with the serving rule, storing quarantined rows beside the table."""
+    """Applies one day with the serving rule, storing quarantined and removed rows beside the table.
+
+    All rows are counted while they are written.
+    """
 
     def apply_day(table, mods, dels, hw, day, path, bounds):
         out = apply_serving_day(table, mods, dels, hw, run_ts, admin1, admin2, bounds)
-        out.quarantined.write.mode("overwrite").parquet(store.version_path("quarantine", day.isoformat()))
-        write_new(out.table, path, overwrite=True)
-        issued = max_issued_id(store.read(path), hw)
-        return max(hw, issued) if issued is not None else hw
+        aside, gone, after = Observation(), Observation(), Observation()
+        rows = F.count(F.lit(1))
+        counts = {
+            "updated_rows": F.count_if(F.col("change") == "updated"),
+            "inserted_rows": F.count_if(F.col("change") == "inserted"),
+            "table_rows": rows,
+            "last_id": F.max("id"),
+        }
+        marked = out.table.observe(after, *[c.alias(name) for name, c in counts.items()])
+        write_new(marked.select(*SERVING_COLUMNS), path)
+        write_new(out.quarantined.observe(aside, rows.alias("n")), store.beside(path, QUARANTINE))
+        removed = out.removed.withColumn("feed_date", _day(day)).observe(gone, rows.alias("n"))
+        write_new(removed, store.beside(path, REMOVED))
+        found = dict(after.get)
+        last_id = max(hw or 0, found.pop("last_id") or 0)
+        return WrittenTable(last_id, {**found, "deleted_rows": gone.get["n"], "quarantined_rows": aside.get["n"]})
 
     return apply_day
 

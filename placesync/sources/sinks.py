@@ -32,33 +32,42 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_new(df: DataFrame, path: str, overwrite: bool = False) -> str:
+def free_path(spark: SparkSession, path: str) -> str:
+    """`path`, or where something lies there (such as what a killed run left), the same with the next free number."""
+    free, n = path, 1
+    while path_exists(spark, free):
+        n += 1
+        free = f"{path}.{n}"
+    return free
+
+
+def write_new(df: DataFrame, path: str) -> str:
     """Write `df` to a new folder in one job; readers see all of it or none."""
-    df.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    p, fs = _hadoop_path(spark, path)
-    return str(fs.makeQualified(p)).rstrip("/")
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    p, fs = _hadoop_path(spark, f"{path.rstrip('/')}/v*")
+    return sorted(str(st.getPath()) for st in fs.globStatus(p) or [])
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    spark = df.sparkSession
-    target = _qualified(spark, path)
-    return any(_qualified(spark, f).startswith(target + "/") for f in df.inputFiles())
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder with the newest complete version of a table kept by `replace_table`."""
+    return next((v for v in reversed(_versions(spark, path)) if is_complete(spark, v)), None)
 
 
 def replace_table(df: DataFrame, path: str) -> str:
-    """Full refresh: after this, `path` holds exactly the rows of `df`.
+    """Full refresh: the table at `path` now holds exactly the rows of `df`.
 
-    Overwriting a folder that the same plan reads would delete the input
-    first, so such a plan is refused.
+    Each refresh is a new folder in `path`, and the newest complete one is the
+    table. So a failed write leaves the old table readable, and `df` may read
+    the table that it replaces. Nothing is removed.
     """
-    if _reads_from(df, path):
-        raise ValueError(f"{path} is read by the plan that would replace it; write to a new folder instead")
-    df.write.mode("overwrite").parquet(path)
-    return path
+    spark = df.sparkSession
+    last = _versions(spark, path)[-1:]
+    number = int(last[0].rsplit("/v", 1)[1]) + 1 if last else 1
+    return write_new(df, f"{path.rstrip('/')}/v{number:06d}")
 
 
 def append_rows(df: DataFrame, path: str) -> str:

@@ -36,7 +36,6 @@ from placesync.plans.sync import (
     raw_day_applier,
     serving_day_applier,
     start_state,
-    state_key,
 )
 from placesync.schemas import CHANGE_SCHEMA, DELETE_SCHEMA, FEED_DAYS_SCHEMA, PLACE_COLUMNS
 
@@ -108,11 +107,9 @@ class FeedDayBatches:
         spark = batch.sparkSession
         batch.write.mode("overwrite").partitionBy("feed_date").parquet(f"{self.landing}/epoch={epoch_id}")
         landed = spark.read.schema(batch.schema).parquet(self.landing)
-        last, current, hw = start_state(
-            self.store, self.feed, self.table, self.base_path, self.state, self.default, self.with_ids
-        )
-        key = state_key(self.feed, self.table)
-        start = self.store.first_day(key)
+        now = start_state(self.store, self.feed, self.table, self.base_path, self.state, self.default, self.with_ids)
+        last, current, hw = now.last_synced, now.table_path, now.max_issued_id
+        start = self.store.first_day(self.feed, self.table)
         past = batch.where(F.col("feed_date") <= F.lit(last)).groupBy("feed_date").agg(F.max(F.col("op") != "fetch").alias("data"))
         late = []
         for r in past.collect():
@@ -124,7 +121,7 @@ class FeedDayBatches:
         revision = ""
         if late:
             log.warning("more rows of feed day %s arrived; applying the days from there again", min(late))
-            before = self.store.current(key, before=min(late))
+            before = self.store.current(self.feed, self.table, before=min(late))
             last, current, revision = before.last_synced, before.table_path, f"-{epoch_id}"
             hw = before.max_issued_id
         later = landed.where(F.col("feed_date") > F.lit(last))
@@ -136,7 +133,7 @@ class FeedDayBatches:
             dels = rows.where(F.col("op") == "delete").select("geonameid", "name", "comment", "feed_date")
             current, hw = apply_pending_day(
                 self.store, self.feed, self.table, day, current, hw, mods, dels, busy.get(day), self.apply_day,
-                self.with_ids, revision=revision,
+                revision=revision,
             )
             day += timedelta(days=1)
 

@@ -234,8 +234,8 @@ def test_cutover_fails_on_shared_key_and_writes_nothing(spark):
     store = TableStore(spark, new_work_dir(spark, "cutover-fail"))
     with pytest.raises(checks.ConstraintViolation):
         cutover.publish_cutover(store, legacy, flat, accounts, "t")
-    assert store.current("serving") is None
+    assert store.current("cities1000", "serving") is None
     assert not store.is_complete(store.version_path("serving", "cutover-t"))
     # With the second account gone, the same label can be published.
     cutover.publish_cutover(store, legacy, flat, accounts.where("city_id = 1"), "t")
-    assert store.current("serving") is not None
+    assert store.current("cities1000", "serving") is not None

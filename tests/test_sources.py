@@ -79,11 +79,16 @@ def test_delete_keys_first_token(spark, tmp_path):
 
 def test_replace_and_append(spark, tmp_path):
     target = str(tmp_path / "t")
-    sinks.write_new(spark.createDataFrame([(1, "old", None)], SCHEMA), target)
-    with pytest.raises(ValueError):
-        sinks.replace_table(spark.read.parquet(target), target)
+    now = lambda: [tuple(r) for r in spark.read.parquet(sinks.current_version(spark, target)).collect()]
+    assert sinks.current_version(spark, target) is None
+    sinks.replace_table(spark.createDataFrame([(1, "old", None)], SCHEMA), target)
+    assert now() == [(1, "old", None)]
+    # A refresh that fails leaves the old table readable, and the next one isn't in its way.
+    with pytest.raises(Exception, match="stopped"):
+        sinks.replace_table(spark.read.parquet(sinks.current_version(spark, target)).selectExpr("raise_error('stopped') AS k"), target)
+    assert now() == [(1, "old", None)]
     sinks.replace_table(spark.createDataFrame([(2, "new", "x")], SCHEMA), target)
-    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [(2, "new", "x")]
+    assert now() == [(2, "new", "x")]
     log = str(tmp_path / "log")
     sinks.append_rows(spark.createDataFrame([(1, "a", "b")], SCHEMA), log)
     sinks.append_rows(spark.createDataFrame([("c", 2, "d")], "b string, k long, a string"), log)

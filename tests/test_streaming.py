@@ -35,9 +35,9 @@ def test_stream_in_three_arrivals_equals_batch(spark, small_root):
         streams = stream_tables(spark, inbox, per_table_folders=True)
         q = start_stream_sync(*streams, store, base, t.sync_state, f"{work}/checkpoint", run_ts=RUN_TS)
         q.awaitTermination()
-    final = store.read(store.current("cities1000/serving").table_path)
+    final = store.read(store.current("cities1000", "serving").table_path)
     batch = changes.daily_sync_serving(spark, small_root)
-    assert store.current("cities1000/serving").last_synced == dt.date(2026, 3, 29)
+    assert store.current("cities1000", "serving").last_synced == dt.date(2026, 3, 29)
     assert final.count() == batch.count()
     assert final.exceptAll(batch).count() == 0
 
@@ -67,7 +67,7 @@ def test_any_order_of_arrival_equals_batch(spark, small_root, order, kind):
         (rows if part is None else rows.where(part)).coalesce(1).write.mode("append").parquet(f"{work}/inbox/{name}")
         streams = stream_tables(spark, f"{work}/inbox", per_table_folders=True)
         start_stream_sync(*streams, store, base, t.sync_state, f"{work}/checkpoint", kind=kind, run_ts=RUN_TS).awaitTermination()
-    final = store.read(store.current(f"cities1000/{table}").table_path)
+    final = store.read(store.current("cities1000", table).table_path)
     job = changes.daily_sync_serving if kind == "serving" else changes.daily_sync_raw
     batch = job(spark, small_root, run_date=LAST + dt.timedelta(days=1))
     assert final.count() == batch.count()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from placesync.jobs import changes, snapshot, state
 from placesync.jobs.params import RUN_TS
 from placesync.plans import sync
-from placesync.plans.store import TableStore
+from placesync.operators.merges import upsert_columns
+from placesync.plans.store import TableStore, WrittenTable
 from placesync.session import new_work_dir
 from placesync.sources.sinks import write_new
 from placesync.tables import Tables
@@ -84,7 +85,7 @@ def test_rerun_with_advanced_state_changes_nothing(spark, small_root):
     again = sync.daily_sync_raw(*args)
     assert again.applied == []
     assert again.table.exceptAll(first.table).count() == 0
-    assert store.current("cities1000/places").last_synced.isoformat() == "2026-03-29"
+    assert store.current("cities1000", "places").last_synced.isoformat() == "2026-03-29"
 
 
 def test_missing_ok_skips_the_missing_day(spark, small_root):
@@ -140,14 +141,35 @@ def test_two_tables_share_a_store_and_go_on_from_day_to_day(spark, small_root):
         run = {"store": store, "run_date": dt.date(2026, 3, day)}
         raw = changes.daily_sync_raw(spark, small_root, **run)
         serving = changes.daily_sync_serving(spark, small_root, **run)
-        assert store.current("cities1000/places").last_synced == dt.date(2026, 3, day - 1)
+        assert store.current("cities1000", "places").last_synced == dt.date(2026, 3, day - 1)
     assert raw.exceptAll(changes.daily_sync_raw(spark, small_root, run_date=dt.date(2026, 3, 13))).count() == 0
     assert serving.exceptAll(changes.daily_sync_serving(spark, small_root, run_date=dt.date(2026, 3, 13))).count() == 0
 
 
-def test_an_id_issued_within_a_catch_up_is_not_reused(spark):
-    store = TableStore(spark, new_work_dir(spark, "issued"))
-    path = write_new(spark.createDataFrame([(3,)], "id long"), store.version_path("serving", "x"))
-    assert store.issued(path) == 3
-    store.note_issued(path, 7)
-    assert store.issued(path) == 7
+def test_a_written_table_is_noted_with_its_ids_and_counts(spark):
+    """The largest id issued may be gone from the table again, so it is kept apart."""
+    store = TableStore(spark, new_work_dir(spark, "noted"))
+    assert store.noted("serving", "x") is None
+    store.note("serving", "x", "somewhere", WrittenTable(7, {"table_rows": 1}))
+    assert store.noted("serving", "x") == ("somewhere", WrittenTable(7, {"table_rows": 1}))
+    assert store.noted("places", "x") is None
+
+
+def test_a_killed_first_write_does_not_block_the_store(spark, small_root):
+    store = TableStore(spark, new_work_dir(spark, "killed"))
+    # A folder without the mark of a complete table, as a killed write leaves it.
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(store.version_path("places", "base"))
+    raw = changes.daily_sync_raw(spark, small_root, store=store, run_date=dt.date(2026, 3, 12))
+    assert raw.exceptAll(changes.daily_sync_raw(spark, small_root, run_date=dt.date(2026, 3, 12))).count() == 0
+
+
+def test_long_lists_of_names_are_not_broadcast(spark):
+    """A few rows can be large: the day's rows are measured in bytes, not counted."""
+    names = F.array_repeat(F.lit("x" * 1000), 1000)
+    changed = spark.range(100).select("id", names.alias("names"))
+    target = spark.range(1000).select("id", F.array(F.lit("a")).alias("names"))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    wide = upsert_columns(target, changed, "id", {"names": F.col("names")}, lambda new: new, known_rows=100)
+    assert "broadcast" not in plan(wide)
+    short = upsert_columns(target, changed.withColumn("names", F.array(F.lit("b"))), "id", {"names": F.col("names")}, lambda new: new, known_rows=100)
+    assert "broadcast" in plan(short)
