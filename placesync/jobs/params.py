@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 RUN_TS = "2026-05-01 00:00:00"
 # The sync runs on this date and applies days up to the day before.
 RUN_DATE = date(2026, 4, 30)
+# Run dates of a scheduler that missed some days and once ran twice.
+SCHEDULED_RUNS = (date(2026, 3, 12), date(2026, 3, 20), date(2026, 3, 20), date(2026, 4, 30), date(2026, 5, 1))
 # The feed day the single-day jobs apply.
 APPLY_DAY = date(2026, 3, 11)
 # The span of feed days the publisher ships.

@@ -37,6 +37,12 @@ def snapshot_rows(places: DataFrame, admin1: DataFrame, admin2: DataFrame) -> Da
     return project_snapshot(with_region(places, admin1, admin2), F.col("region"))
 
 
+def flat_rows(places: DataFrame, admin1: DataFrame, admin2: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every place in serving form with decimal coordinates, but for ids and audit times."""
+    snap = project_snapshot(with_region(places, admin1, admin2), F.col("region"), keep=keep)
+    return snap.withColumns({"latitude": to_coordinate("latitude"), "longitude": to_coordinate("longitude")})
+
+
 def flatten_snapshot(
     places: DataFrame, admin1: DataFrame, admin2: DataFrame, start_after: int, run_ts: datetime | str
 ) -> DataFrame:
@@ -48,12 +54,8 @@ def flatten_snapshot(
     lists stay NULL; both audit times are the run time.
     """
     ided = assign_ids(places, "geonameid", start_after)
-    snap = project_snapshot(with_region(ided, admin1, admin2), F.col("region"), keep=("id",))
     ts = run_timestamp(run_ts)
-    flat = apply_defaults(
-        snap.withColumns({"latitude": to_coordinate("latitude"), "longitude": to_coordinate("longitude")}),
-        {"inserted_at": ts, "updated_at": ts},
-    )
+    flat = apply_defaults(flat_rows(ided, admin1, admin2, keep=("id",)), {"inserted_at": ts, "updated_at": ts})
     return flat.select(*SERVING_COLUMNS)
 
 

@@ -147,3 +147,19 @@ def account_places(accounts: DataFrame, serving: DataFrame) -> DataFrame:
         .join(cities, "city_id", "left")
         .select("account_id", "city_id", "geonameid", "city", "region")
     )
+
+
+def stranded_accounts(accounts: DataFrame, before: DataFrame, after: DataFrame, removed: DataFrame) -> DataFrame:
+    """Accounts whose city was deleted between two serving tables, and the row that now holds the same place.
+
+    `removed` says which feed day's deletes removed which row. Without a row of
+    the same place, replacement_id is NULL. Few cities are deleted, so accounts
+    meet that short list, however many of them share one.
+    """
+    gone = before.select("id", "geonameid", "city").join(after.select("id"), "id", "left_anti")
+    days = removed.groupBy("id").agg(F.max("feed_date").alias("deleted_on"))
+    now = after.where(F.col("geonameid").isNotNull()).select("geonameid", F.col("id").alias("replacement_id"))
+    cities = bounded_broadcast(gone.join(days, "id", "left").join(now, "geonameid", "left"))
+    return accounts.join(cities, F.col("city_id") == F.col("id")).select(
+        "account_id", "city_id", "geonameid", "city", "deleted_on", "replacement_id"
+    )

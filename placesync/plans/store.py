@@ -3,12 +3,13 @@
 No table format is needed: every version of a table is written to a new
 folder, and a small append-only state table records which folder is current.
 A version becomes visible only when its state row is written, after the data,
-so readers never see a half-applied day, and a restart can find a folder that
-was written but never recorded.
+so readers never see a half-applied day. A run that was stopped in between
+leaves a folder that nothing refers to; the next run writes another one.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
@@ -16,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placesync.sources.sinks import free_path, is_complete
+from placesync.sources.sinks import is_complete, path_exists
 
+# What is stored beside a table: change rows set aside, and rows that deletes removed.
+QUARANTINE, REMOVED = "quarantine", "removed"
 # What a feed day did to a table, as counted while the table was written.
 DAY_COUNTS = ("deleted_rows", "updated_rows", "inserted_rows", "quarantined_rows", "table_rows")
 _COUNT_FIELDS = [T.StructField(c, T.LongType(), True) for c in DAY_COUNTS]
@@ -34,15 +37,8 @@ STORE_STATE_SCHEMA = T.StructType(
         T.StructField("recorded_at", T.TimestampNTZType(), False),
     ]
 )
-NOTE_SCHEMA = T.StructType(
-    [
-        T.StructField("table", T.StringType(), False),
-        T.StructField("label", T.StringType(), False),
-        T.StructField("table_path", T.StringType(), False),
-        T.StructField("max_issued_id", T.LongType(), True),
-        *_COUNT_FIELDS,
-    ]
-)
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -74,13 +70,20 @@ class TableStore:
     def version_path(self, table: str, label: str) -> str:
         return f"{self.root}/{table}/as_of={label}"
 
-    def new_path(self, table: str, label: str) -> str:
-        """A folder for a version of a table that nothing lies in yet."""
-        return free_path(self.spark, self.version_path(table, label))
+    def beside(self, path: str, what: str) -> str:
+        """Where the version of a table at `path` keeps what belongs to it: its quarantined or removed rows."""
+        folder, version = path.rsplit("/", 1)
+        return f"{folder}_{what}/{version}"
 
-    def beside(self, path: str, table: str) -> str:
-        """Where `table` keeps what belongs to the version at `path`."""
-        return f"{self.root}/{table}/{path.rsplit('/', 1)[1]}"
+    def new_path(self, table: str, label: str) -> str:
+        """A folder for a version of a table; nothing lies in it or beside it yet."""
+        path, n = self.version_path(table, label), 1
+        while any(path_exists(self.spark, p) for p in (path, self.beside(path, QUARANTINE), self.beside(path, REMOVED))):
+            n += 1
+            path = f"{self.version_path(table, label)}.{n}"
+        if n > 1:
+            log.warning("%s of %s was begun before but never recorded; writing it anew", table, label)
+        return path
 
     def is_complete(self, path: str) -> bool:
         return is_complete(self.spark, path)
@@ -124,13 +127,16 @@ class TableStore:
         """Append one state row of feed `name`; this publishes `table_path` as the current `table`."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         counts = [written.counts.get(c) for c in DAY_COUNTS]
-        row = [(name, table, last_synced, table_path, written.max_issued_id, run_date, *counts, now)]
-        self.spark.createDataFrame(row, STORE_STATE_SCHEMA).coalesce(1).write.mode("append").parquet(self.state_path)
+        row = (name, table, last_synced, table_path, written.max_issued_id, run_date, *counts, now)
+        self._append(row, STORE_STATE_SCHEMA, self.state_path)
+
+    def _append(self, row: tuple, schema: T.StructType, path: str) -> None:
+        values = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields, strict=True)]
+        self.spark.range(1, numPartitions=1).select(*values).write.mode("append").parquet(path)
 
-    def note(self, table: str, label: str, path: str, written: WrittenTable) -> None:
-        """Keep what is known of the complete table at `path`, which is not published yet."""
-        row = [(table, label, path, written.max_issued_id, *[written.counts.get(c) for c in DAY_COUNTS])]
-        self.spark.createDataFrame(row, NOTE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_written")
+    def _append(self, row: tuple, schema: T.StructType, path: str) -> None:
+        values = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields, strict=True)]
+        self.spark.range(1, numPartitions=1).select(*values).write.mode("append").parquet(path)
 
     def noted(self, table: str, label: str) -> tuple[str, WrittenTable] | None:
         """Address and facts of the table that `note` kept for a label, if any."""

@@ -34,15 +34,12 @@ from placesync.operators.windows import latest_per_key
 from placesync.plans.flatten import run_timestamp
 from placesync.plans.incremental import DEFAULT_FEED, DEFAULT_LAST_SYNCED, pending_changes
 from placesync.plans.quarantine import split_quarantine
-from placesync.plans.store import DAY_COUNTS, StateRow, TableStore, WrittenTable
+from placesync.plans.store import DAY_COUNTS, QUARANTINE, REMOVED, StateRow, TableStore, WrittenTable
 from placesync.schemas import PLACE_COLUMNS, PLACE_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA
-from placesync.sources.sinks import write_new
+from placesync.sources.sinks import path_exists, write_new, write_together
 
 log = logging.getLogger(__name__)
 
-# Names of what is stored beside a serving table: change rows set aside, and serving rows that deletes removed.
-QUARANTINE, REMOVED = "quarantine", "removed"
-
 
 class MissingFeedDay(RuntimeError):
     """A pending day whose files never landed stops the run."""
@@ -259,23 +256,20 @@ def apply_pending_day(
     """Apply one ready day and record it; returns the new (table path, high-water id).
 
     `bounds` are the day's row counts, None when it has no rows; such a day
-    only advances the state. A folder for the day that an
-    interrupted run wrote but never recorded is recorded as it is, so the day
-    is not applied twice. Otherwise the day's table is written to a new folder
-    and then its state row is recorded. A `revision` names another version of
-    the day, for rows that arrived after it was first applied.
+    only advances the state. Otherwise the day's table is written to a new
+    folder, and then its state row is recorded. A day that an interrupted run
+    wrote but never recorded was never published: it is applied to the table
+    before it again, which gives the same rows and ids. A `revision` names
+    another version of the day, for rows that arrived after it was first
+    applied.
     """
     label = day.isoformat() + revision
     if bounds is None:
         path = current_path
         written = WrittenTable(hw, {**dict.fromkeys(DAY_COUNTS, 0), "table_rows": store.read(path).count()})
-    elif (noted := store.noted(table, label)) is not None:
-        log.warning("feed day %s was written but not recorded; recording it", day)
-        path, written = noted
     else:
         path = store.new_path(table, label)
         written = apply_day(store.read(current_path), mods, deletes, hw, day, path, bounds)
-        store.note(table, label, path, written)
         if on_table_written is not None:
             on_table_written(day, path)
     store.record(feed, table, day, path, written, _as_date(run_date))
@@ -333,14 +327,10 @@ def daily_sync(
         if todo:
             label = f"{todo[0].isoformat()}_{todo[-1].isoformat()}"
             path, written = current_path, WrittenTable(hw)
-            if busy_days and (noted := store.noted(table, label)) is not None:
-                log.warning("feed days up to %s were written but not recorded; recording them", todo[-1])
-                path, written = noted
-            elif busy_days:
+            if busy_days:
                 path = store.new_path(table, label)
                 bound = sum(m + d for m, d in (busy[x] for x in busy_days))
                 written = apply_span(store.read(current_path), changes, deletes, busy_days, hw, path, bound)
-                store.note(table, label, path, written)
                 if on_table_written is not None:
                     on_table_written(todo[-1], path)
             hw = written.max_issued_id
@@ -428,10 +418,14 @@ def serving_day_applier(
             "last_id": F.max("id"),
         }
         marked = out.table.observe(after, *[c.alias(name) for name, c in counts.items()])
-        write_new(marked.select(*SERVING_COLUMNS), path)
-        write_new(out.quarantined.observe(aside, rows.alias("n")), store.beside(path, QUARANTINE))
         removed = out.removed.withColumn("feed_date", _day(day)).observe(gone, rows.alias("n"))
-        write_new(removed, store.beside(path, REMOVED))
+        write_together(
+            {
+                path: marked.select(*SERVING_COLUMNS),
+                store.beside(path, QUARANTINE): out.quarantined.observe(aside, rows.alias("n")),
+                store.beside(path, REMOVED): removed,
+            }
+        )
         found = dict(after.get)
         last_id = max(hw or 0, found.pop("last_id") or 0)
         return WrittenTable(last_id, {**found, "deleted_rows": gone.get["n"], "quarantined_rows": aside.get["n"]})
@@ -439,6 +433,16 @@ def serving_day_applier(
     return apply_day
 
 
+def removed_rows(store: TableStore, feed: str = DEFAULT_FEED) -> DataFrame:
+    """id, geonameid, city and feed_date of the serving rows that the deletes of synced days removed."""
+    days = store.state().where((F.col("name") == feed) & (F.col("table") == "serving") & F.col("run_date").isNotNull())
+    latest = days.groupBy("last_synced").agg(F.max_by("table_path", "recorded_at").alias("path")).select("path").distinct()
+    logs = [store.beside(r["path"], REMOVED) for r in latest.collect()]
+    logs = [log_path for log_path in logs if path_exists(store.spark, log_path)]
+    schema = "id long, geonameid long, city string, feed_date date"
+    return store.spark.read.schema(schema).parquet(*logs) if logs else store.spark.createDataFrame([], schema)
+
+
 def daily_sync_raw(
     store: TableStore,
     base_path: str,

@@ -6,6 +6,8 @@ folder complete (with a `_SUCCESS` marker) or leaves it unpublished.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,21 +34,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def free_path(spark: SparkSession, path: str) -> str:
-    """`path`, or where something lies there (such as what a killed run left), the same with the next free number."""
-    free, n = path, 1
-    while path_exists(spark, free):
-        n += 1
-        free = f"{path}.{n}"
-    return free
-
-
 def write_new(df: DataFrame, path: str) -> str:
     """Write `df` to a new folder in one job; readers see all of it or none."""
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def write_together(tables: dict[str, DataFrame]) -> None:
+    """Write several tables, by path, to new folders at the same time; an error in one is raised after all have ended."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        jobs = [pool.submit(write_new, df, path) for path, df in tables.items()]
+    for job in jobs:
+        job.result()
+
+
 def _versions(spark: SparkSession, path: str) -> list[str]:
     p, fs = _hadoop_path(spark, f"{path.rstrip('/')}/v*")
     return sorted(str(st.getPath()) for st in fs.globStatus(p) or [])
