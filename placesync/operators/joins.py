@@ -57,18 +57,17 @@ def unresolved_places(
     The level-5 test compares the bare first-level code with `adm5code`,
     ignoring the country. First-level codes have few distinct values, so a
     shuffle on them would put a large share of all places in one task. The
-    codes that do resolve are found from pre-aggregated distinct sets instead
-    and broadcast back, so the places table is never shuffled.
+    lookup is reduced to its distinct codes first and broadcast within the size
+    bound, so places are read once and not shuffled.
     """
     a1 = admin1.select(F.col("code").alias("__a1"))
     a2 = admin2.select(F.col("code").alias("__a2"))
-    rest = places.join(a1, admin1_key() == F.col("__a1"), "left_anti").join(
-        a2, admin2_key() == F.col("__a2"), "left_anti"
+    level5 = bounded_broadcast(admin5.select(F.col(level5_code).alias("__c")).where(F.col("__c").isNotNull()).distinct())
+    return (
+        places.join(a1, admin1_key() == F.col("__a1"), "left_anti")
+        .join(a2, admin2_key() == F.col("__a2"), "left_anti")
+        .join(level5, F.col(code) == level5["__c"], "left_anti")
     )
-    codes = rest.select(F.col(code).alias("__c")).where(F.col("__c").isNotNull()).distinct()
-    level5 = admin5.select(F.col(level5_code).alias("__c")).where(F.col("__c").isNotNull()).distinct()
-    resolving = bounded_broadcast(codes.join(level5, "__c", "left_semi"))
-    return rest.join(resolving, F.col(code) == resolving["__c"], "left_anti")
 
 
 def delete_by_keys(

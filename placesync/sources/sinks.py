@@ -29,6 +29,12 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[tup
     return [(str(st.getPath()), st.getPath().getName(), int(st.getLen())) for st in statuses if st.isFile()]
 
 
+def list_folders(spark: SparkSession, folder: str, pattern: str = "*") -> list[tuple[str, str]]:
+    """(path, name) of the folders in `folder` matching a glob `pattern`."""
+    p, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/{pattern}")
+    return [(str(st.getPath()), st.getPath().getName()) for st in fs.globStatus(p) or [] if st.isDirectory()]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Parquet folder was fully committed."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -3,8 +3,9 @@
 Modification rows, delete rows and the fetch log arrive as three streams.
 They are unioned into one tagged stream, and each micro-batch:
 
-1. lands its rows under `landing/epoch=<id>/feed_date=<day>` (rewriting the
-   same epoch on a retry, so a replayed batch lands once);
+1. lands its rows under `landing/feed_date=<day>/epoch=<id>` (rewriting the
+   same epoch on a retry, so a replayed batch lands once); days that are
+   applied already aren't listed again, unless more of their rows arrive;
 2. finds the days that are complete: the latest fetch of each kind is
    'landed' or 'empty';
 3. applies, in date order from the day after the stored state, every
@@ -38,6 +39,7 @@ from placesync.plans.sync import (
     start_state,
 )
 from placesync.schemas import CHANGE_SCHEMA, DELETE_SCHEMA, FEED_DAYS_SCHEMA, PLACE_COLUMNS
+from placesync.sources.sinks import list_folders
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +87,13 @@ class FeedDayBatches:
         self.landing = f"{store.root}/_landing"
         self.skipped: list[date] = []
 
+    def _landed_after(self, day: date, batch: DataFrame) -> DataFrame:
+        """Landed rows of the feed days after `day`; only those days' folders are listed."""
+        folders = [path for path, name in list_folders(batch.sparkSession, self.landing, "feed_date=*") if name > f"feed_date={day}"]
+        if not folders:
+            return batch.limit(0)
+        return batch.sparkSession.read.schema(batch.schema).option("basePath", self.landing).parquet(*folders)
+
     def _complete_days(self, later: DataFrame) -> tuple[set[date], dict[date, tuple[int, int]]]:
         """Days whose files were all fetched, and the modification and delete rows of each day that has any."""
         latest = (
@@ -104,9 +113,8 @@ class FeedDayBatches:
         return {d for d, n in arrived.items() if n == len(FEED_KINDS)}, busy
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("feed_date").parquet(f"{self.landing}/epoch={epoch_id}")
-        landed = spark.read.schema(batch.schema).parquet(self.landing)
+        by_day = batch.withColumn("epoch", F.lit(epoch_id)).write.partitionBy("feed_date", "epoch")
+        by_day.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.landing)
         now = start_state(self.store, self.feed, self.table, self.base_path, self.state, self.default, self.with_ids)
         last, current, hw = now.last_synced, now.table_path, now.max_issued_id
         start = self.store.first_day(self.feed, self.table)
@@ -124,7 +132,7 @@ class FeedDayBatches:
             before = self.store.current(self.feed, self.table, before=min(late))
             last, current, revision = before.last_synced, before.table_path, f"-{epoch_id}"
             hw = before.max_issued_id
-        later = landed.where(F.col("feed_date") > F.lit(last))
+        later = self._landed_after(last, batch)
         ready, busy = self._complete_days(later)
         day = last + timedelta(days=1)
         while day in ready:

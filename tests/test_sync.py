@@ -164,3 +164,8 @@ def test_long_lists_of_names_are_not_broadcast(spark):
     assert "broadcast" not in plan(wide)
     short = upsert_columns(target, changed.withColumn("names", F.array(F.lit("b"))), "id", {"names": F.col("names")}, lambda new: new, known_rows=100)
     assert "broadcast" in plan(short)
+
+
+def test_unresolved_places_reads_places_once(spark, root):
+    plan = snapshot.count_unresolved(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("places.parquet") == 1
