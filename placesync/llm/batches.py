@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -15,6 +17,19 @@ from placesync.session import new_work_dir
 SLICE_BYTES = 8 << 20
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    A Python worker runs one task after another, also of other jobs, and would
+    keep the most that any of them needed.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that `column` holds about `max_bytes` (list items, for a list) in each part."""
     if not batch.num_rows:
@@ -53,12 +68,15 @@ def add_columns(
     source = df.select(*names, *([df[column].alias("__in")] if at == len(stay) else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         compute = make()
         for batch in batches:
             batch = batch.rename_columns([f"c{i}" for i in range(batch.num_columns)])
             for part in slices(batch, f"c{at}", max_bytes):
                 made = compute(part.column(at))
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(stay)], *made], names=names + [f.name for f in fields])
+        compute = batch = part = made = None
+        give_back_memory()
 
     return source.mapInArrow(run, T.StructType([*stay, *fields]))
 

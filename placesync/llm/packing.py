@@ -28,18 +28,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placesync.llm.batches import slices
+from placesync.llm.batches import give_back_memory, slices
 from placesync.llm.byte_pairs import read_vocabulary
+from placesync.llm.words import BLANK, IdTable, utf8
 from placesync.tables import read_table
 
 TIERS = (256, 512, 1024, 2048)
 # Token id after each document.
 END_OF_DOCUMENT = 1
 # Tokens whose documents are packed together, and tokens of a step group.
-POOL_TOKENS = 1 << 22
+POOL_TOKENS = 1 << 21
 STEP_TOKENS = 1 << 16
-# Distinct words that a task remembers; beyond it starts anew, with the same results.
-REMEMBERED_WORDS = 700_000
+# What the distinct words that a task remembers may take, and the text that is looked up at once.
+REMEMBERED_BYTES, SLICE_BYTES = 64 << 20, 2 << 20
 
 PIECES = T.StructType(
     [
@@ -69,23 +70,31 @@ class WordTokenizer:
         self.library = Tokenizer.from_str(vocabulary)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.table = IdTable(self.encode_words, REMEMBERED_BYTES)
         if not json.loads(vocabulary)["model"].get("end_of_word_suffix"):
             raise ValueError("the vocabulary must mark word ends and drop white space")
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of single words."""
+        coded = []
+        for at in range(0, len(words), 10_000):
+            coded += [c.ids for c in self.library.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False)]
+        return coded
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as unsigned little-endian 32-bit numbers; none for NULL."""
-        words = [(t or "").encode().split() for t in texts]
-        new = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(set().union(*words))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            coded = self.library.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, coded, strict=True))
-        known = self.known
-        return [b"".join([known[w] for w in found]) for found in words]
+        data, starts = utf8(texts)
+        inside = ~BLANK[data]
+        # Words and what lies between them, in turn.
+        cuts = np.diff(inside, prepend=False)
+        cuts[starts[1:-1][starts[1:-1] < len(data)]] = True
+        at = np.flatnonzero(cuts)
+        parts = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(np.append(at, len(data)).astype(np.int64)), pa.py_buffer(data))
+        words = parts.filter(pa.array(inside[at])).dictionary_encode()
+        ids, word_starts = self.table.take(self.table.rows(words.dictionary.to_pylist())[words.indices.to_numpy()])
+        bounds = 4 * word_starts[np.searchsorted(at[inside[at]], starts)]
+        flat = ids.tobytes()
+        return [flat[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
 
 class Packer:
@@ -156,6 +165,7 @@ def pack(
     shared, largest = read_vocabulary(df.sparkSession, vocabulary), max(tiers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         tokenizer = WordTokenizer(shared.value)
         names = [f.name for f in PIECES]
         first = TaskContext.get().partitionId() << 36
@@ -190,8 +200,8 @@ def pack(
         pool: list[tuple[int | None, bytes, int]] = []
         waiting = 0
         for batch in batches:
-            for part in slices(batch, "text"):
-                for key, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist()), strict=True):
+            for part in slices(batch, "text", SLICE_BYTES):
+                for key, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1)), strict=True):
                     pool.append((key, ids + end, len(ids) // 4 + 1))
                     waiting += len(ids) // 4 + 1
                 if waiting >= POOL_TOKENS:
@@ -199,6 +209,8 @@ def pack(
                     pool, waiting = [], 0
         if pool:
             yield from packed(pool)
+        tokenizer = pool = None
+        give_back_memory()
 
     return df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, PIECES)
 

@@ -12,7 +12,6 @@ only sees the distinct ones.
 from __future__ import annotations
 
 import os
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placesync.llm.batches import add_columns
-from placesync.llm.words import utf8
+from placesync.llm.words import IdTable, utf8
 from placesync.tables import read_table
 
 MARKER = "▁"
@@ -52,30 +51,16 @@ class PieceCodec:
         plain = self.library.normalize(PROBE) == (" " + PROBE).replace(" ", MARKER)
         # Otherwise each text counts as one word: slower, with the library's result all the same.
         self.by_words = plain and not any(MARKER in p.lstrip(MARKER) for p in pieces)
-        self.forget()
-
-    def forget(self) -> None:
-        """Start the table of distinct words anew; its first two rows are the begin and end ids."""
-        self.known: dict[str, int] = {}
-        self.ids = np.array([self.library.bos_id(), self.library.eos_id()], "<u4")
-        self.starts = np.arange(3)
-        self.remembered = 0
-
-    def rows(self, words: list[str]) -> np.ndarray:
-        """Each word's row in the table, after segmenting the new ones."""
-        if self.remembered > REMEMBERED_BYTES:
-            self.forget()
-        new = [w for w in words if w not in self.known]
+        # The table's first two rows are the begin and end ids.
+        self.table = IdTable(self.segment, REMEMBERED_BYTES, (self.library.bos_id(), self.library.eos_id()))
+
+    def segment(self, words: list[str]) -> list[list[int]]:
+        """The piece ids of marked words."""
         # The library marks the start of what it gets, which stands for a word's first blank.
-        coded = self.library.encode([w[1:] for w in new] if self.by_words else new, num_threads=1)
-        if self.by_words and " " in new:
-            coded[new.index(" ")] = [self.library.piece_to_id(MARKER)]
-        self.known.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new)), strict=True))
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), "<u4", int(sizes.sum())))
-        self.remembered += 150 * len(new) + sum(map(len, new))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        coded = self.library.encode([w[1:] for w in words] if self.by_words else words, num_threads=1)
+        if self.by_words and " " in words:
+            coded[words.index(" ")] = [self.library.piece_to_id(MARKER)]
+        return coded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, with begin and end ids, and where each text's ids start."""
@@ -90,7 +75,7 @@ class PieceCodec:
             at = starts[:-1][starts[:-1] < starts[1:]]
         ends = pa.py_buffer(np.append(at, len(data)).astype(np.int64))
         words = pa.LargeStringArray.from_buffers(len(at), ends, pa.py_buffer(data)).dictionary_encode()
-        row = self.rows(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        row = self.table.rows(words.dictionary.to_pylist())[words.indices.to_numpy()]
 
         # Begin and end ids are words of their own around each text.
         word_starts = np.searchsorted(at, starts)
@@ -98,10 +83,8 @@ class PieceCodec:
         row = np.insert(row, bounds, np.arange(len(bounds)) % 2)
         word_starts += 2 * np.arange(len(starts))
 
-        counts = np.diff(self.starts)[row]
-        out = np.concatenate([[0], np.cumsum(counts)])
-        source = np.repeat(self.starts[row] - out[:-1], counts) + np.arange(out[-1])
-        return self.ids[source], out[word_starts]
+        ids, starts_of_words = self.table.take(row)
+        return ids, starts_of_words[word_starts]
 
     def decode(self, ids: list[bytes | None]) -> list[str]:
         """The text of each row of ids."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 
@@ -87,3 +90,41 @@ def shingles(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
             parts.append(mix((words[a : a + n] * step[:n]).sum(dtype=np.uint64, keepdims=True) + np.uint64(n)) if n else words[:0])
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
     return np.concatenate(parts) if parts else words, np.concatenate([[0], np.cumsum(sizes)])
+
+
+class IdTable:
+    """Token ids of distinct words: each word is encoded once, and texts are put together from the table's rows.
+
+    What the table remembers takes about `most_bytes`; beyond that it starts
+    anew, with the same results. The rows of `fixed` are always there.
+    """
+
+    def __init__(self, encode: Callable[[list], list[list[int]]], most_bytes: int, fixed: Sequence[int] = ()):
+        self.encode, self.most_bytes, self.fixed = encode, most_bytes, fixed
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict = {}
+        self.ids = np.array(self.fixed, "<u4")
+        self.starts = np.arange(len(self.fixed) + 1)
+        self.remembered = 0
+
+    def rows(self, words: list) -> np.ndarray:
+        """Each word's row in the table, after encoding the new ones."""
+        if self.remembered > self.most_bytes:
+            self.forget()
+        new = [w for w in words if w not in self.known]
+        coded = self.encode(new)
+        self.known.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new)), strict=True))
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), "<u4", int(sizes.sum())))
+        self.remembered += 150 * len(new) + sum(map(len, new))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some rows one after another, and where each row's ids start; the last number is the end."""
+        counts = np.diff(self.starts)[rows]
+        out = np.concatenate([[0], np.cumsum(counts)])
+        source = np.repeat(self.starts[rows] - out[:-1], counts) + np.arange(out[-1])
+        return self.ids[source], out
