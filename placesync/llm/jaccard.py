@@ -378,9 +378,9 @@ def similar_documents(documents: DataFrame, scratch: Scratch, percent: int = PER
     return alone.unionByName(grouped).select("row", real("doc_id"), F.col("total").cast("long").alias("n_shingles"), real("component_id"))
 
 
-def numbered(documents: DataFrame) -> DataFrame:
-    """Add `row`, the place of each row in a stored table."""
-    return documents.withColumn("row", F.monotonically_increasing_id())
+def numbered(documents: DataFrame, row: str = "row") -> DataFrame:
+    """Add a number to each row; another reading may number the rows in another way."""
+    return documents.withColumn(row, F.monotonically_increasing_id())
 
 
 def grouped_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -390,16 +390,13 @@ def grouped_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id, with all its columns.
-
-    `documents` must be read from storage, so that its rows keep their order.
-    """
+    """One document of each group of near copies, that with the smallest id, with all its columns."""
     scratch = Scratch(documents.sparkSession, "distinct")
-    found = scratch.store(similar_documents(numbered(documents.select("doc_id", "text")), scratch))
+    placed = scratch.store(numbered(documents, "__row"))
+    found = scratch.store(similar_documents(placed.select(F.col("__row").alias("row"), "doc_id", "text"), scratch))
     many = found.where((F.col("doc_id") != F.col("component_id")) | F.col("doc_id").isNull() & F.col("component_id").isNotNull())
     # Rows that share the smallest id of their group: the first stays.
     same = found.where(F.col("doc_id") == F.col("component_id")).groupBy("component_id").agg(F.min("row").alias("row"), F.count("*").alias("n"))
     again = found.join(same.where("n > 1").withColumnRenamed("row", "first"), "component_id").where("doc_id = component_id and row > first")
     gone = scratch.store(many.select("row").unionByName(again.select("row")).withColumnRenamed("row", "__row"))
-    placed = documents.withColumn("__row", F.monotonically_increasing_id())
     return placed.join(gone, "__row", "left_anti").drop("__row")

@@ -30,8 +30,8 @@ LANDMARKS, EXAMPLES = 24, 1000
 # N-grams that are compared: those that most landmarks contain.
 VOCABULARY = 6000
 PENALTY = 1e-4
-# Texts that score less are taken for no known language by `known_language_documents`.
-LEAST_SCORE = 0.25
+# Texts with a smaller part of their three-letter sequences known are taken for no known language.
+LEAST_KNOWN = 0.5
 ROWS = 256
 
 # Letters a-z are 1 to 26, bytes of other characters follow, all else is 0.
@@ -87,6 +87,14 @@ class LanguageModel:
         size = np.sqrt(np.maximum(1, x.sum(axis=1, keepdims=True)))
         return (x @ self.landmarks) / size @ self.whiten
 
+    def known(self, texts: pa.Array, place: np.ndarray) -> np.ndarray:
+        """The part of each text's three-letter sequences that the landmarks have; 1 for texts without any."""
+        codes, owners = grams(texts)
+        three = (codes > 0) & (codes < BASE**3) & (owners >= 0)
+        total = np.bincount(owners[three], minlength=len(texts))
+        found = np.bincount(owners[three & (place[codes] >= 0)], minlength=len(texts))
+        return np.where(total > 0, found / np.maximum(1, total), 1.0)
+
     def scores(self, texts: pa.Array, place: np.ndarray) -> np.ndarray:
         return self.coordinates(texts, place) @ self.weights[:-1] + self.weights[-1]
 
@@ -155,14 +163,17 @@ def fit(examples: DataFrame) -> LanguageModel | None:
 
 
 def predict(df: DataFrame, model: LanguageModel | None, text: str = "text", keep: bool = True) -> DataFrame:
-    """Add `lang_pred` and `score` (0 to 1) for each whole text.
+    """Add `lang_pred`, `score` and `known` (0 to 1) for each whole text.
+
+    The scores of all languages add up to 1, so one of them is always the best;
+    `known` tells whether the text looks like any of them.
 
-    NULL and texts without a letter get UNKNOWN and 0, and so does every text
+    NULL and texts without a letter get UNKNOWN, 0 and 0, and so does every text
     if there is no model.
     """
-    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("known", T.DoubleType())]
     if model is None:
-        return df.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)}).drop(*([] if keep else [text]))
+        return df.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "known": F.lit(0.0)}).drop(*([] if keep else [text]))
 
     def make():
         place = model.places()
@@ -171,7 +182,8 @@ def predict(df: DataFrame, model: LanguageModel | None, text: str = "text", keep
         def run(texts: pa.Array) -> list[pa.Array]:
             parts = [model.scores(texts.slice(i, ROWS), place) for i in range(0, len(texts), ROWS)]
             scores = np.concatenate(parts)
-            return [pa.array(names[scores.argmax(axis=1)], pa.string()), pa.array(np.clip(scores.max(axis=1), 0, 1))]
+            known = np.concatenate([model.known(texts.slice(i, ROWS), place) for i in range(0, len(texts), ROWS)])
+            return [pa.array(names[scores.argmax(axis=1)], pa.string()), pa.array(np.clip(scores.max(axis=1), 0, 1)), pa.array(known)]
 
         return run
 
@@ -181,6 +193,7 @@ def predict(df: DataFrame, model: LanguageModel | None, text: str = "text", keep
         {
             "lang_pred": F.when(F.col("__letter"), F.col("lang_pred")).otherwise(UNKNOWN),
             "score": F.when(F.col("__letter"), F.col("score")).otherwise(0.0),
+            "known": F.when(F.col("__letter"), F.col("known")).otherwise(0.0),
         }
     ).drop("__letter")
 
@@ -199,8 +212,13 @@ def predicted_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def known_language_documents(documents: DataFrame) -> DataFrame:
-    """The documents whose text is in a language that `lang` names for others, with all their columns."""
+    """The documents whose text is in a language that `lang` names for others, with all their columns.
+
+    Left out are NULL and empty texts, those without a letter, letter junk and
+    texts in other languages: too few of their three-letter sequences are
+    known. Without any `lang` there is no known language, and nothing stays.
+    """
     names = documents.columns
     marked = documents.select(F.struct(*names).alias("row"), F.col("text").alias("__text"))
     found = predict(marked, fit(documents.where(~held_out())), "__text", keep=False)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("known") >= LEAST_KNOWN)).select("row.*")

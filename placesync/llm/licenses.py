@@ -213,7 +213,9 @@ def scan_licenses(files: DataFrame, scratch: Scratch, notices: dict[str, list[st
 
 
 def licensed_files(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Licence of each file of a stored table with path and text."""
-    placed = files.withColumn("row", F.monotonically_increasing_id())
-    found = scan_licenses(placed, Scratch(spark, "licenses"))
+    """Licence of each file of a table with path and text."""
+    scratch = Scratch(spark, "licenses")
+    # Stored once, since another reading may number the rows in another way.
+    placed = scratch.store(files.select("path", "text").withColumn("row", F.monotonically_increasing_id()))
+    found = scan_licenses(placed, scratch)
     return found.drop("row")

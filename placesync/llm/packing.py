@@ -30,17 +30,27 @@ from pyspark.sql import types as T
 
 from placesync.llm.batches import give_back_memory, slices
 from placesync.llm.byte_pairs import read_vocabulary
-from placesync.llm.words import BLANK, IdTable, utf8
+from placesync.llm.words import BLANK, LOWER, IdTable, utf8
 from placesync.tables import read_table
 
 TIERS = (256, 512, 1024, 2048)
 # Token id after each document.
 END_OF_DOCUMENT = 1
 # Tokens whose documents are packed together, and tokens of a step group.
-POOL_TOKENS = 1 << 21
+POOL_TOKENS = 1 << 22
 STEP_TOKENS = 1 << 16
 # What the distinct words that a task remembers may take, and the text that is looked up at once.
-REMEMBERED_BYTES, SLICE_BYTES = 64 << 20, 2 << 20
+REMEMBERED_BYTES, SLICE_BYTES = 64 << 20, 8 << 20
+
+# A word that is one token and never part of another's. Words that hold it are encoded one by one.
+SEPARATOR = "|"
+# Kinds of bytes, and between which of them a word of the vocabulary always ends. "'s" and the like stay together.
+BETWEEN, LETTER, APOSTROPHE, OTHER, NOT_ASCII = range(5)
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[BLANK], KINDS[ord("'")], KINDS[128:] = BETWEEN, APOSTROPHE, NOT_ASCII
+KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
+CUTS = np.zeros((5, 5), bool)
+CUTS[LETTER, [APOSTROPHE, OTHER]] = CUTS[OTHER, LETTER] = True
 
 PIECES = T.StructType(
     [
@@ -60,7 +70,8 @@ class WordTokenizer:
     """Token ids of texts under a vocabulary that never joins text across white space.
 
     Each distinct word is encoded once by the tokenizers library and looked up
-    afterwards.
+    afterwards. The vocabulary must take A-Z as a-z, and runs of letters as
+    words of their own.
     """
 
     def __init__(self, vocabulary: str):
@@ -75,26 +86,53 @@ class WordTokenizer:
             raise ValueError("the vocabulary must mark word ends and drop white space")
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of single words."""
-        coded = []
-        for at in range(0, len(words), 10_000):
-            coded += [c.ids for c in self.library.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False)]
-        return coded
+        """Ids of single words; many of them make one text for the library, with separators in between."""
+        (separator,) = self.library.encode(SEPARATOR, add_special_tokens=False).ids
+        plain = [w for w in words if SEPARATOR not in w]
+        texts = [f" {SEPARATOR} ".join([*plain[at : at + 1000], ""]) for at in range(0, len(plain), 1000)]
+        coded = [np.array(c.ids, np.int64) for c in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(coded) if coded else np.zeros(0, np.int64)
+        ends = np.flatnonzero(ids == separator)
+        flat, at, found = ids.tolist(), 0, iter(ends.tolist())
+        out = []
+        for word in words:
+            if SEPARATOR in word:
+                out.append(self.library.encode(word, add_special_tokens=False).ids)
+            else:
+                end = next(found)
+                out.append(flat[at:end])
+                at = end + 1
+        return out
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as unsigned little-endian 32-bit numbers; none for NULL."""
         data, starts = utf8(texts)
-        inside = ~BLANK[data]
-        # Words and what lies between them, in turn.
-        cuts = np.diff(inside, prepend=False)
-        cuts[starts[1:-1][starts[1:-1] < len(data)]] = True
-        at = np.flatnonzero(cuts)
-        parts = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(np.append(at, len(data)).astype(np.int64)), pa.py_buffer(data))
-        words = parts.filter(pa.array(inside[at])).dictionary_encode()
+        data = LOWER[data]
+        kind = KINDS[data]
+        inside = kind != BETWEEN
+        first = inside.copy()
+        first[1:] &= ~inside[:-1]
+        begins = starts[:-1][starts[:-1] < len(data)]
+        first[begins] = inside[begins]
+        at = np.flatnonzero(first)
+        # Words of ASCII alone are cut further, where letters meet something else.
+        cut = np.zeros(len(data), bool)
+        cut[1:] = CUTS.ravel()[5 * kind[:-1] + kind[1:]]
+        inner = np.flatnonzero(cut & ~first)
+        if len(at):
+            ascii_only = np.maximum.reduceat(data, at) < 128
+            first[inner[ascii_only[np.searchsorted(at, inner, "right") - 1]]] = True
+            at = np.flatnonzero(first)
+        # Where words end, what lies between them begins: it gets rows of its own, and is left out.
+        first[1:] |= inside[:-1] & ~inside[1:]
+        bounds = np.flatnonzero(first)
+        offsets = pa.py_buffer(np.append(bounds, len(data)).astype(np.int64))
+        parts = pa.LargeStringArray.from_buffers(len(bounds), offsets, pa.py_buffer(data))
+        words = parts.filter(pa.array(inside[bounds])).dictionary_encode()
         ids, word_starts = self.table.take(self.table.rows(words.dictionary.to_pylist())[words.indices.to_numpy()])
-        bounds = 4 * word_starts[np.searchsorted(at[inside[at]], starts)]
+        ends = 4 * word_starts[np.searchsorted(at, starts)]
         flat = ids.tobytes()
-        return [flat[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+        return [flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
 
 class Packer:

@@ -289,7 +289,8 @@ def secret_documents(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id",
-        *[count(k) for k in KINDS],
+        *[count(k) for k in KINDS if k != "tagged"],
         F.sha2(joined(F.filter("secrets", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
+        count("tagged"),
     )

@@ -146,6 +146,8 @@ def write_archives(
         F.sha1("payload").alias("digest"),
         F.octet_length("payload").cast("long").alias("length"),
     )
+    # Stored once, since another reading may number the rows in another way.
+    source = scratch.store(source)
     originals = first_copies(source.drop("url", "payload"), scratch)
     rows = source.join(originals, ["digest", "length"], "left").select(
         "record_id",
@@ -325,7 +327,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """How each web page is stored after a trip through the archives: length and digest of its payload, and which page holds it."""
     scratch = Scratch(spark, "warc")
     records = read_archives(write_archives(read_table(spark, root, "pages"), scratch))
-    page = lambda column: F.split(column, ":")[2].cast("long")
+    page = lambda column: F.split(column, ":")[2].try_cast("long")
     return records.select(
         page("record_id").alias("page_id"),
         "payload_bytes",
