@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placesync.llm.batches import Scratch, slices
+from placesync.llm.batches import Scratch, give_back_memory, slices
 from placesync.llm.components import components
 from placesync.llm.words import SLICE_BYTES, mix, shingles
 from placesync.tables import read_table
@@ -105,6 +105,7 @@ def segments(documents: DataFrame, fragments: int) -> DataFrame:
                     hashes, starts = shingles(block.column(2), SHINGLE_WORDS)
                     totals = np.diff(starts)
                     yield dealt(rows, ids, totals, totals, hashes, fragments)
+        give_back_memory()
 
     return documents.select("row", "doc_id", "text").mapInArrow(run, SEGMENTS)
 
@@ -118,6 +119,7 @@ def segments_again(documents: DataFrame, fragments: int) -> DataFrame:
                 rows, ids, totals = (block.column(i).to_numpy(zero_copy_only=False) for i in (0, 1, 2))
                 hashes = numbers(block.column(3), np.uint64)
                 yield dealt(rows, ids, totals, np.fromiter(map(len, hashes), np.int64, len(hashes)), np.concatenate(hashes), fragments)
+        give_back_memory()
 
     # In a fixed order, a task that runs again makes the same blocks.
     return documents.select("row", "doc_id", "total", "hashes").sortWithinPartitions("row").mapInArrow(run, SEGMENTS)
@@ -147,6 +149,7 @@ def find_shared(packed: DataFrame, counted: bool) -> DataFrame:
             table = pa.RecordBatch.from_arrays(found, names=[*b.schema.names, "counts"])
             yield table.filter(pc.or_(pa.array(np.diff(cuts) > 0), b.column(4).is_valid()))
             begin = here.stop
+        give_back_memory()
 
     return packed.groupBy("fragment").applyInArrow(run, SHARED)
 
@@ -173,6 +176,7 @@ def gather(shared: DataFrame, percent: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays(
             [*map(pa.array, (rows, ids, totals, common)), only(2), counts], names=["row", "doc_id", "total", "common", "hashes", "counts"]
         )
+        give_back_memory()
 
     return shared.groupBy("block").applyInArrow(run, DOCUMENTS)
 
@@ -189,6 +193,7 @@ def rarest(documents: DataFrame, percent: int) -> DataFrame:
                 n = len(hashes) + total * percent // -100 + 1
                 found.append(hashes[np.lexsort((hashes, counts))[:n]])
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], names=["row", "total", "common", "prefix"])
+        give_back_memory()
 
     rows = documents.select("row", "total", "common", "hashes", "counts")
     return rows.mapInArrow(run, "row long, total int, common long, prefix array<long>")
@@ -235,6 +240,7 @@ def by_fragment(documents: DataFrame, fragments: int) -> DataFrame:
                     [pa.array(f, pa.int32()), *named, pa.array(rest, pa.int64()), pa.array(pieces, pa.binary())],
                     names=["fragment", "row", "total", "rest", "hashes"],
                 )
+        give_back_memory()
 
     return documents.select("row", "total", "hashes").mapInArrow(run, "fragment int, row long, total int, rest long, hashes binary")
 
@@ -280,6 +286,7 @@ def overlaps(pairs: DataFrame, documents: DataFrame, fragments: int, percent: in
             arrays = [rows[a][k], rows[b][k], totals[a][k], totals[b][k], both[k]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["a", "b", "total_a", "total_b", "overlap"])
             begin = end
+        give_back_memory()
 
     counted = rows.groupBy("fragment").applyInArrow(run, OVERLAPS)
     return counted.groupBy("a", "b").agg(F.max("total_a").alias("total_a"), F.max("total_b").alias("total_b"), F.sum("overlap").alias("overlap"))

@@ -40,10 +40,11 @@ END_OF_DOCUMENT = 1
 POOL_TOKENS = 1 << 22
 STEP_TOKENS = 1 << 16
 # What the distinct words that a task remembers may take, and the text that is looked up at once.
-REMEMBERED_BYTES, SLICE_BYTES = 64 << 20, 8 << 20
+REMEMBERED_BYTES, SLICE_BYTES = 48 << 20, 4 << 20
 
 # A word that is one token and never part of another's. Words that hold it are encoded one by one.
 SEPARATOR = "|"
+JOINED_WORDS = 2000
 # Kinds of bytes, and between which of them a word of the vocabulary always ends. "'s" and the like stay together.
 BETWEEN, LETTER, APOSTROPHE, OTHER, NOT_ASCII = range(5)
 KINDS = np.full(256, OTHER, np.uint8)
@@ -89,20 +90,15 @@ class WordTokenizer:
         """Ids of single words; many of them make one text for the library, with separators in between."""
         (separator,) = self.library.encode(SEPARATOR, add_special_tokens=False).ids
         plain = [w for w in words if SEPARATOR not in w]
-        texts = [f" {SEPARATOR} ".join([*plain[at : at + 1000], ""]) for at in range(0, len(plain), 1000)]
-        coded = [np.array(c.ids, np.int64) for c in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate(coded) if coded else np.zeros(0, np.int64)
-        ends = np.flatnonzero(ids == separator)
-        flat, at, found = ids.tolist(), 0, iter(ends.tolist())
-        out = []
-        for word in words:
-            if SEPARATOR in word:
-                out.append(self.library.encode(word, add_special_tokens=False).ids)
-            else:
-                end = next(found)
-                out.append(flat[at:end])
-                at = end + 1
-        return out
+        coded = []
+        # The library's results take some hundred bytes per token, so they are read in small parts.
+        for at in range(0, len(plain), JOINED_WORDS):
+            joined = f" {SEPARATOR} ".join([*plain[at : at + JOINED_WORDS], ""])
+            ids = self.library.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+            ends = np.flatnonzero(np.array(ids) == separator).tolist()
+            coded += [ids[a:b] for a, b in zip([0, *[e + 1 for e in ends]], ends)]
+        found = iter(coded)
+        return [self.library.encode(w, add_special_tokens=False).ids if SEPARATOR in w else next(found) for w in words]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as unsigned little-endian 32-bit numbers; none for NULL."""
