@@ -37,10 +37,10 @@ TIERS = (256, 512, 1024, 2048)
 # Token id after each document.
 END_OF_DOCUMENT = 1
 # Tokens whose documents are packed together, and tokens of a step group.
-POOL_TOKENS = 1 << 22
+POOL_TOKENS = 1 << 21
 STEP_TOKENS = 1 << 16
 # What the distinct words that a task remembers may take, and the text that is looked up at once.
-REMEMBERED_BYTES, SLICE_BYTES = 48 << 20, 4 << 20
+REMEMBERED_BYTES, SLICE_BYTES = 32 << 20, 2 << 20
 
 # A word that is one token and never part of another's. Words that hold it are encoded one by one.
 SEPARATOR = "|"
@@ -199,8 +199,8 @@ def pack(
     shared, largest = read_vocabulary(df.sparkSession, vocabulary), max(tiers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        give_back_memory()
         tokenizer = WordTokenizer(shared.value)
+        give_back_memory()
         names = [f.name for f in PIECES]
         first = TaskContext.get().partitionId() << 36
         sequences = steps = 0
