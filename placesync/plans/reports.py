@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placesync.operators.joins import admin1_key, referenced_keys, unresolved_places
 from placesync.operators.sizing import bounded_broadcast
+from placesync.plans.flatten import with_region
 from placesync.plans.quarantine import split_quarantine, typed_fields
 from placesync.plans.sync import newest_changes
 
@@ -163,3 +164,30 @@ def stranded_accounts(accounts: DataFrame, before: DataFrame, after: DataFrame,
     return accounts.join(cities, F.col("city_id") == F.col("id")).select(
         "account_id", "city_id", "geonameid", "city", "deleted_on", "replacement_id"
     )
+
+
+def accounts_by_region(
+    accounts: DataFrame, serving: DataFrame, places: DataFrame, admin1: DataFrame, admin2: DataFrame
+) -> DataFrame:
+    """Accounts and their cities in total (level 0), per country, first-level and second-level region (3).
+
+    An account counts where its city's place lies; without a place in its
+    city's country; without a city under no code at all. A few cities draw most
+    accounts, so accounts are counted per city before anything is joined.
+    """
+    per_city = accounts.groupBy("city_id").agg(F.count(F.lit(1)).alias("accounts"))
+    cities = serving.select("id", "geonameid", F.col("country_code").alias("city_country"))
+    codes = places.select(F.col("geonameid").alias("place"), "country_code", "admin1_code", "admin2_code")
+    located = per_city.join(cities, F.col("city_id") == F.col("id"), "left").join(codes, F.col("geonameid") == F.col("place"), "left")
+    country = F.when(F.col("place").isNotNull(), F.col("country_code")).otherwise(F.col("city_country"))
+    levels = located.withColumn("country_code", country).rollup("country_code", "admin1_code", "admin2_code")
+    # Codes that a level leaves out count 1 from the right.
+    left_out = F.grouping_id()
+    counted = levels.agg(
+        F.when(left_out == 7, 0).when(left_out == 3, 1).when(left_out == 1, 2).otherwise(3).alias("level"),
+        F.sum("accounts").alias("accounts"),
+        F.count("id").alias("cities"),
+    )
+    columns = ["level", "country_code", "admin1_code", "admin2_code", "region", "accounts", "cities"]
+    # Without accounts, there is no total either.
+    return with_region(counted, admin1, admin2).where(F.col("accounts").isNotNull()).select(*columns)
