@@ -213,9 +213,10 @@ def scan_licenses(files: DataFrame, scratch: Scratch, notices: dict[str, list[st
 
 
 def licensed_files(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Licence of each file of a table with path and text."""
+    """Licence of each file of a table with path and text; other columns, such as an id, stay."""
     scratch = Scratch(spark, "licenses")
     # Stored once, since another reading may number the rows in another way.
-    placed = scratch.store(files.select("path", "text").withColumn("row", F.monotonically_increasing_id()))
-    found = scan_licenses(placed, scratch)
-    return found.drop("row")
+    placed = scratch.store(files.withColumn("row", F.monotonically_increasing_id()))
+    found = scan_licenses(placed.select("row", "path", "text"), scratch)
+    others = [c for c in files.columns if c not in (*found.columns, "text")]
+    return placed.select("row", *others).join(found, "row").drop("row")
