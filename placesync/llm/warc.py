@@ -261,6 +261,8 @@ def _scan(archives: DataFrame, segmented: bool) -> DataFrame:
                         rows.append((origin, int(number), int(total) if total else None, get("warc-type"), uri, digest, block))
                     else:
                         payload, length, error = http_payload(block)
+                        if get("warc-type") == "revisit":
+                            payload = None  # only the page it refers to has it
                         rows.append((own, get("warc-type"), uri, _id(get("warc-refers-to")), digest, length, payload, error))
                     size += len(block)
                     if size >= 8 << 20:

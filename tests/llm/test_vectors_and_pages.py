@@ -59,6 +59,20 @@ def test_pages_survive_the_archives(spark):
     assert warc.read_archives(warc.write_archives(df.limit(0), Scratch(spark, "t"))).count() == 0
 
 
+def test_revisits_keep_the_digest_of_the_full_payload(spark, tmp_path):
+    """Pages of all lengths around the limit for revisits, with odd addresses; made up for the test."""
+    long, limit, short = "é\r\n\r\n0\r\n" * 3000, "a" * 1000, "a" * 999
+    pages = [(3, "http://a:1/ \r\nx", long), (-7, None, long), (9, "", long), (4, "\x85", limit), (5, "u", limit), (1, "u", short), (2, "u", short), (6, "u", None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r[0]: tuple(r[1:]) for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    original = {3: 9, -7: 9, 4: 5}
+    for page, _, html in pages:
+        payload = (html or "").encode()
+        kind = "revisit" if page in original else "response"
+        assert found.pop(page) == (len(payload), hashlib.sha1(payload).hexdigest(), kind, original.get(page), None)
+    assert not found
+
+
 def test_lost_segments_are_reported(spark):
     block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + warc.chunked(b"0123456789", 4)
     parts = [("a", 2, len(block), "continuation", block[60:]), ("a", 1, None, "response", block[:60])]
