@@ -46,12 +46,12 @@ log = logging.getLogger(__name__)
 OPS = ("upsert", "delete", "fetch")
 
 
-def read_table_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None) -> DataFrame:
-    """Stream the Parquet files arriving in `folder` (only names matching `file_glob` if given)."""
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+def read_table_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None) -> DataFrame:
+    """Stream the Parquet files arriving in `folder`.
+
+    With `name_glob`, only files of such names, and all files in folders of such names.
+    """
+    return spark.readStream.schema(schema).parquet(f"{folder}/{name_glob}" if name_glob else folder)
 
 
 def tagged_stream(changes: DataFrame, deletes: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -182,8 +182,8 @@ def start_stream_sync(
 def stream_tables(spark: SparkSession, folder: str, per_table_folders: bool = False):
     """Streams of `place_changes`, `place_deletes` and `feed_days` under `folder`.
 
-    Either each table arrives as files `<folder>/<table>*.parquet`, or, with
-    `per_table_folders=True`, as files in the folder `<folder>/<table>`.
+    Either each table arrives as `<folder>/<table>*.parquet`, files or folders
+    of files, or, with `per_table_folders=True`, as files in `<folder>/<table>`.
     """
     tables = (("place_changes", CHANGE_SCHEMA), ("place_deletes", DELETE_SCHEMA), ("feed_days", FEED_DAYS_SCHEMA))
     if per_table_folders:

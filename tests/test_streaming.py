@@ -42,6 +42,17 @@ def test_stream_in_three_arrivals_equals_batch(spark, small_root):
     assert final.exceptAll(batch).count() == 0
 
 
+def test_tables_may_be_files_or_folders_of_files(spark, small_root, tmp_path):
+    t = Tables(spark, small_root)
+    for name in ("place_changes", "place_deletes", "feed_days"):
+        getattr(t, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for root in (small_root, str(tmp_path)):
+        for name, stream in zip(("place_changes", "place_deletes", "feed_days"), stream_tables(spark, root), strict=True):
+            counts = []
+            stream.writeStream.foreachBatch(lambda df, _: counts.append(df.count())).trigger(availableNow=True).start().awaitTermination()
+            assert sum(counts) == getattr(t, name).count() > 0
+
+
 LAST = dt.date(2026, 3, 13)
 HALF = "geonameid % 2 = 0"
 ORDERS = {
