@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from placesync.jobs import changes
+from placesync.jobs import changes, streams
 from placesync.jobs.params import RUN_TS
 from placesync.jobs.snapshot import flat_table
 from placesync.plans.store import TableStore
@@ -55,6 +55,20 @@ def test_tables_may_be_files_or_folders_of_files(spark, small_root, tmp_path):
 
 LAST = dt.date(2026, 3, 13)
 HALF = "geonameid % 2 = 0"
+
+
+def test_raw_job_on_folders_of_files_equals_batch(spark, small_root, tmp_path):
+    t = Tables(spark, small_root)
+    for name in ("places", "sync_state", "place_changes", "place_deletes", "feed_days"):
+        rows = getattr(t, name)
+        rows = rows.where(F.col("feed_date") <= F.lit(LAST)) if "feed_date" in rows.columns else rows
+        rows.repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    final = streams.stream_sync_raw(spark, str(tmp_path))
+    batch = changes.daily_sync_raw(spark, small_root, run_date=LAST + dt.timedelta(days=1))
+    assert final.count() == batch.count()
+    assert final.exceptAll(batch).count() == 0
+
+
 ORDERS = {
     "log first": [("feed_days", None), ("place_deletes", None), ("place_changes", None)],
     "deletes last": [("place_changes", None), ("feed_days", None), ("place_deletes", None)],
