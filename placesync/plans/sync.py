@@ -9,16 +9,17 @@ Two rules exist and both are kept:
   deleted and modified comes back as a new row with a new id.
 
 `daily_sync_raw` and `daily_sync_serving` fold pending days one at a time,
-writing each day's table to a new folder before recording the state row that
-publishes it. Each day's work scans the previous table once and joins it with
-the day's (broadcast) keys: the large table is never shuffled.
+writing each day's table before recording the state row that publishes it.
+Where several days are pending, the rows of places that none of them names are
+stored once, and the tables of all these days share them. So a backlog costs
+one rewrite of the table, and each day only one of the rows that may change.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -238,6 +239,29 @@ def start_state(
     return StateRow(seeded, cur.table_path, cur.max_issued_id)
 
 
+def part_untouched(
+    store: TableStore, table: str, path: str, changes: DataFrame, deletes: DataFrame, days: list[date], rows: int, label: str
+) -> tuple[str, int]:
+    """Store a table in two folders: rows of places that feed `days` don't name, and then all others.
+
+    `rows` bounds the change and delete rows of these days. Returns the table's
+    new address, and how many rows the days can't touch.
+    """
+    on_days = F.col("feed_date").isin([str(d) for d in days])
+    named = changes.where(on_days).select("geonameid").unionByName(deletes.where(on_days).select("geonameid"))
+    keys = bounded_broadcast(named.select(F.col("geonameid").alias("__named")).distinct(), known_rows=rows)
+    whole, same = store.read(path), F.col("geonameid") == F.col("__named")
+    untouched, others = store.new_path(table, f"{label}-untouched"), store.new_path(table, f"{label}-others")
+    count = Observation()
+    write_together(
+        {
+            untouched: whole.join(keys, same, "left_anti").observe(count, F.count(F.lit(1)).alias("n")),
+            others: whole.join(keys, same, "left_semi"),
+        }
+    )
+    return store.joined(untouched, others), count.get["n"]
+
+
 def apply_pending_day(
     store: TableStore,
     feed: str,
@@ -252,6 +276,7 @@ def apply_pending_day(
     on_table_written: DayHook | None = None,
     revision: str = "",
     run_date: date | str | None = None,
+    untouched: int | None = None,
 ) -> tuple[str, int | None]:
     """Apply one ready day and record it; returns the new (table path, high-water id).
 
@@ -261,7 +286,8 @@ def apply_pending_day(
     wrote but never recorded was never published: it is applied to the table
     before it again, which gives the same rows and ids. A `revision` names
     another version of the day, for rows that arrived after it was first
-    applied.
+    applied. With `untouched`, the table was parted by `part_untouched`: that
+    many rows lie in its first folder, which the day's table shares.
     """
     label = day.isoformat() + revision
     if bounds is None:
@@ -269,7 +295,13 @@ def apply_pending_day(
         written = WrittenTable(hw, {**dict.fromkeys(DAY_COUNTS, 0), "table_rows": store.read(path).count()})
     else:
         path = store.new_path(table, label)
-        written = apply_day(store.read(current_path), mods, deletes, hw, day, path, bounds)
+        if untouched is None:
+            written = apply_day(store.read(current_path), mods, deletes, hw, day, path, bounds)
+        else:
+            shared, others = store.parts(current_path)
+            written = apply_day(store.read(others), mods, deletes, hw, day, path, bounds)
+            written = replace(written, counts={**written.counts, "table_rows": written.counts["table_rows"] + untouched})
+            path = store.joined(shared, path)
         if on_table_written is not None:
             on_table_written(day, path)
     store.record(feed, table, day, path, written, _as_date(run_date))
@@ -312,24 +344,25 @@ def daily_sync(
     plan = _plan_days(recorded, feed_days, run_date, catch_up, feed, default)
     busy = rows_per_day(changes, deletes, [d for d, s in plan if s == "ready"])
     result = SyncResult(table=store.read(current_path), last_synced=last, max_issued_id=hw)
+    todo = []
+    for day, status in plan:
+        if status == "missing":
+            if missing_ok:
+                log.warning("feed day %s never landed; skipped", day)
+                result.skipped.append(day)
+                continue
+            log.warning("feed day %s never landed; stopping before it", day)
+            result.missing = day
+            break
+        todo.append(day)
+    busy_days = [d for d in todo if d in busy]
+    bound = sum(m + d for m, d in (busy[x] for x in busy_days))
     if apply_span is not None:
-        todo = []
-        for day, status in plan:
-            if status == "missing":
-                if missing_ok:
-                    result.skipped.append(day)
-                    continue
-                log.warning("feed day %s never landed; stopping before it", day)
-                result.missing = day
-                break
-            todo.append(day)
-        busy_days = [d for d in todo if d in busy]
         if todo:
             label = f"{todo[0].isoformat()}_{todo[-1].isoformat()}"
             path, written = current_path, WrittenTable(hw)
             if busy_days:
                 path = store.new_path(table, label)
-                bound = sum(m + d for m, d in (busy[x] for x in busy_days))
                 written = apply_span(store.read(current_path), changes, deletes, busy_days, hw, path, bound)
                 if on_table_written is not None:
                     on_table_written(todo[-1], path)
@@ -340,18 +373,15 @@ def daily_sync(
         result.table = store.read(current_path)
         result.last_synced, result.max_issued_id = last, hw
         return result
-    for day, status in plan:
-        if status == "missing":
-            if missing_ok:
-                log.warning("feed day %s never landed; skipped", day)
-                result.skipped.append(day)
-                continue
-            log.warning("feed day %s never landed; stopping before it", day)
-            result.missing = day
-            break
+    untouched = None
+    if len(busy_days) > 1:
+        current_path, untouched = part_untouched(
+            store, table, current_path, changes, deletes, busy_days, bound, busy_days[0].isoformat()
+        )
+    for day in todo:
         current_path, hw = apply_pending_day(
             store, feed, table, day, current_path, hw, day_rows(changes, day), day_rows(deletes, day),
-            busy.get(day), apply_day, on_table_written, run_date=run_date,
+            busy.get(day), apply_day, on_table_written, run_date=run_date, untouched=untouched,
         )
         last = day
         result.applied.append(day)

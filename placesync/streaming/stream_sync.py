@@ -34,6 +34,8 @@ from placesync.plans.store import TableStore
 from placesync.plans.sync import (
     DayApplier,
     apply_pending_day,
+    day_rows,
+    part_untouched,
     raw_day_applier,
     serving_day_applier,
     start_state,
@@ -134,16 +136,21 @@ class FeedDayBatches:
             hw = before.max_issued_id
         later = self._landed_after(last, batch)
         ready, busy = self._complete_days(later)
-        day = last + timedelta(days=1)
-        while day in ready:
-            rows = later.where(F.col("feed_date") == F.lit(day))
-            mods = rows.where(F.col("op") == "upsert").select(*PLACE_COLUMNS, "feed_date")
-            dels = rows.where(F.col("op") == "delete").select("geonameid", "name", "comment", "feed_date")
+        days = []
+        while (day := last + timedelta(days=len(days) + 1)) in ready:
+            days.append(day)
+        mods = later.where(F.col("op") == "upsert").select(*PLACE_COLUMNS, "feed_date")
+        dels = later.where(F.col("op") == "delete").select("geonameid", "name", "comment", "feed_date")
+        busy_days, untouched = [d for d in days if d in busy], None
+        if len(busy_days) > 1:
+            rows = sum(sum(busy[d]) for d in busy_days)
+            label = busy_days[0].isoformat() + revision
+            current, untouched = part_untouched(self.store, self.table, current, mods, dels, busy_days, rows, label)
+        for day in days:
             current, hw = apply_pending_day(
-                self.store, self.feed, self.table, day, current, hw, mods, dels, busy.get(day), self.apply_day,
-                revision=revision,
+                self.store, self.feed, self.table, day, current, hw, day_rows(mods, day), day_rows(dels, day),
+                busy.get(day), self.apply_day, revision=revision, untouched=untouched,
             )
-            day += timedelta(days=1)
 
 
 def start_stream_sync(

@@ -12,7 +12,7 @@ from placesync.plans import sync
 from placesync.operators.merges import upsert_columns
 from placesync.plans.store import TableStore
 from placesync.session import new_work_dir
-from placesync.sources.sinks import write_new
+from placesync.sources.sinks import list_folders, write_new
 from placesync.tables import Tables
 from tests.compare import rows_of_spark, _key
 from tests.conftest import duck_for
@@ -88,6 +88,15 @@ def test_rerun_with_advanced_state_changes_nothing(spark, small_root):
     assert store.current("cities1000", "places").last_synced.isoformat() == "2026-03-29"
 
 
+def test_a_backlog_rewrites_untouched_rows_once(spark, small_root):
+    store = TableStore(spark, new_work_dir(spark, "backlog"))
+    rows = changes.daily_sync_raw(spark, small_root, store=store).count()
+    stored = sum(store.read(path).count() for path, _ in list_folders(spark, f"{store.root}/places"))
+    days = store.state().where("table_path LIKE '%{%'").select("last_synced", "table_path", "table_rows").collect()
+    assert len(days) > 10 and stored < rows * len(days) / 2
+    assert all(store.read(r["table_path"]).count() == r["table_rows"] for r in days[:3])
+
+
 def test_missing_ok_skips_the_missing_day(spark, small_root):
     t = Tables(spark, small_root)
     store = TableStore(spark, new_work_dir(spark, "skip"))
