@@ -10,9 +10,10 @@ Two rules exist and both are kept:
 
 `daily_sync_raw` and `daily_sync_serving` fold pending days one at a time,
 writing each day's table before recording the state row that publishes it.
-Where several days are pending, the rows of places that none of them names are
-stored once, and the tables of all these days share them. So a backlog costs
-one rewrite of the table, and each day only one of the rows that may change.
+Where several days are pending, the table is first stored in parts, by the next
+day that names a row's place. Then each day reads and writes only the rows of
+places that it names, and its table shares all others with the days before. So
+a backlog costs one rewrite of the table, and each day only its own changes.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from placesync.functions.columns import most_specific_name, to_coordinate
@@ -35,9 +36,9 @@ from placesync.operators.windows import latest_per_key
 from placesync.plans.flatten import run_timestamp
 from placesync.plans.incremental import DEFAULT_FEED, DEFAULT_LAST_SYNCED, pending_changes
 from placesync.plans.quarantine import split_quarantine
-from placesync.plans.store import DAY_COUNTS, QUARANTINE, REMOVED, StateRow, TableStore, WrittenTable
+from placesync.plans.store import DAY_COUNTS, NEVER, QUARANTINE, REMOVED, UNTIL, StateRow, TableStore, WrittenTable
 from placesync.schemas import PLACE_COLUMNS, PLACE_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA
-from placesync.sources.sinks import path_exists, write_new, write_together
+from placesync.sources.sinks import list_folders, path_exists, write_new, write_together
 
 log = logging.getLogger(__name__)
 
@@ -239,27 +240,64 @@ def start_state(
     return StateRow(seeded, cur.table_path, cur.max_issued_id)
 
 
-def part_untouched(
+def _with_end(rows: DataFrame, ends: DataFrame, known_rows: int) -> DataFrame:
+    """Add the day, from `ends` (geonameid, until), that next names a row's place."""
+    days = ends.select(F.col("geonameid").alias("__named"), F.col(UNTIL).alias("__end"))
+    found = rows.join(bounded_broadcast(days, known_rows=known_rows), F.col("geonameid") == F.col("__named"), "left")
+    return found.withColumn(UNTIL, F.coalesce(F.col("__end").cast("string"), F.lit(NEVER))).drop("__named", "__end")
+
+
+@dataclass
+class Backlog:
+    """A table stored in parts, by the pending day that next names a row's place.
+
+    `named` is where each day's places lie, with the next day that names them;
+    `columns` is a part without rows, so that a table that has lost all its
+    rows can still be read.
+    """
+
+    store: TableStore
+    days: list[date]
+    named: str
+    columns: str
+    folders: list[str]
+    rows: int
+
+    def address(self, after: date | None = None) -> str:
+        """The table after one of the days (before all of them by default)."""
+        return self.store.joined(self.folders, [str(d) for d in self.days if after is None or d > after] + [NEVER])
+
+    def rows_of(self, day: date) -> DataFrame:
+        """The rows of places that a day names."""
+        parts = list_folders(self.store.spark, *self.store.joined(self.folders, [str(day)]).rsplit("/", 1))
+        return self.store.spark.read.parquet(f"{self.columns}/{UNTIL}={NEVER}", *[path for path, _ in parts])
+
+    def ends(self, day: date) -> DataFrame:
+        """The places that a day names, with the next day that does."""
+        return self.store.read(f"{self.named}/feed_date={day}")
+
+
+def part_by_day(
     store: TableStore, table: str, path: str, changes: DataFrame, deletes: DataFrame, days: list[date], rows: int, label: str
-) -> tuple[str, int]:
-    """Store a table in two folders: rows of places that feed `days` don't name, and then all others.
+) -> Backlog:
+    """Store a table in parts, by the first of the feed `days` that names a row's place.
 
-    `rows` bounds the change and delete rows of these days. Returns the table's
-    new address, and how many rows the days can't touch.
+    `rows` bounds the change and delete rows of these days.
     """
     on_days = F.col("feed_date").isin([str(d) for d in days])
-    named = changes.where(on_days).select("geonameid").unionByName(deletes.where(on_days).select("geonameid"))
-    keys = bounded_broadcast(named.select(F.col("geonameid").alias("__named")).distinct(), known_rows=rows)
-    whole, same = store.read(path), F.col("geonameid") == F.col("__named")
-    untouched, others = store.new_path(table, f"{label}-untouched"), store.new_path(table, f"{label}-others")
-    count = Observation()
-    write_together(
-        {
-            untouched: whole.join(keys, same, "left_anti").observe(count, F.count(F.lit(1)).alias("n")),
-            others: whole.join(keys, same, "left_semi"),
-        }
+    keys = ["geonameid", "feed_date"]
+    named = changes.where(on_days).select(*keys).unionByName(deletes.where(on_days).select(*keys)).distinct()
+    in_order = Window.partitionBy("geonameid").orderBy("feed_date")
+    named = named.select(
+        *keys, F.lead("feed_date").over(in_order).alias(UNTIL), F.lag("feed_date").over(in_order).isNull().alias("first")
     )
-    return store.joined(untouched, others), count.get["n"]
+    places = write_new(named, store.new_path(f"{table}_named", label), by="feed_date")
+    first = store.read(places).where("first").select("geonameid", F.col("feed_date").alias(UNTIL))
+    whole, count = store.read(path), Observation()
+    columns, parted = store.new_path(table, f"{label}-columns"), store.new_path(table, f"{label}-parted")
+    write_new(whole.limit(0), f"{columns}/{UNTIL}={NEVER}")
+    write_new(_with_end(whole, first, rows).observe(count, F.count(F.lit(1)).alias("n")), parted, by=UNTIL)
+    return Backlog(store, days, places, columns, [columns, parted], count.get["n"])
 
 
 def apply_pending_day(
@@ -276,7 +314,7 @@ def apply_pending_day(
     on_table_written: DayHook | None = None,
     revision: str = "",
     run_date: date | str | None = None,
-    untouched: int | None = None,
+    backlog: Backlog | None = None,
 ) -> tuple[str, int | None]:
     """Apply one ready day and record it; returns the new (table path, high-water id).
 
@@ -286,8 +324,8 @@ def apply_pending_day(
     wrote but never recorded was never published: it is applied to the table
     before it again, which gives the same rows and ids. A `revision` names
     another version of the day, for rows that arrived after it was first
-    applied. With `untouched`, the table was parted by `part_untouched`: that
-    many rows lie in its first folder, which the day's table shares.
+    applied. With `backlog`, only the rows of places that the day names are
+    read and written; its table shares the others.
     """
     label = day.isoformat() + revision
     if bounds is None:
@@ -295,13 +333,15 @@ def apply_pending_day(
         written = WrittenTable(hw, {**dict.fromkeys(DAY_COUNTS, 0), "table_rows": store.read(path).count()})
     else:
         path = store.new_path(table, label)
-        if untouched is None:
+        if backlog is None:
             written = apply_day(store.read(current_path), mods, deletes, hw, day, path, bounds)
         else:
-            shared, others = store.parts(current_path)
-            written = apply_day(store.read(others), mods, deletes, hw, day, path, bounds)
-            written = replace(written, counts={**written.counts, "table_rows": written.counts["table_rows"] + untouched})
-            path = store.joined(shared, path)
+            before = backlog.rows_of(day)
+            written = apply_day(before, mods, deletes, hw, day, path, bounds, backlog.ends(day))
+            backlog.rows += written.counts["table_rows"] - before.count()
+            backlog.folders.append(path)
+            written = replace(written, counts={**written.counts, "table_rows": backlog.rows})
+            path = backlog.address(after=day)
         if on_table_written is not None:
             on_table_written(day, path)
     store.record(feed, table, day, path, written, _as_date(run_date))
@@ -373,15 +413,14 @@ def daily_sync(
         result.table = store.read(current_path)
         result.last_synced, result.max_issued_id = last, hw
         return result
-    untouched = None
+    backlog = None
     if len(busy_days) > 1:
-        current_path, untouched = part_untouched(
-            store, table, current_path, changes, deletes, busy_days, bound, busy_days[0].isoformat()
-        )
+        backlog = part_by_day(store, table, current_path, changes, deletes, busy_days, bound, busy_days[0].isoformat())
+        current_path = backlog.address()
     for day in todo:
         current_path, hw = apply_pending_day(
             store, feed, table, day, current_path, hw, day_rows(changes, day), day_rows(deletes, day),
-            busy.get(day), apply_day, on_table_written, run_date=run_date, untouched=untouched,
+            busy.get(day), apply_day, on_table_written, run_date=run_date, backlog=backlog,
         )
         last = day
         result.applied.append(day)
@@ -390,12 +429,21 @@ def daily_sync(
     return result
 
 
+def _in_parts(rows: DataFrame, ends: DataFrame | None, bounds: tuple[int, int]) -> DataFrame:
+    """A day's rows, dealt by the day that next names their place where `ends` tells it; few files per part.
+
+    Rows are to be observed after this: Spark leaves out what lies before a shuffle that turns out to be empty.
+    """
+    return rows if ends is None else _with_end(rows, ends, sum(bounds)).hint("rebalance", UNTIL)
+
+
 def raw_day_applier() -> DayApplier:
     """Applies one day with the raw rule and writes the day's table."""
 
-    def apply_day(table, mods, dels, hw, day, path, bounds):
+    def apply_day(table, mods, dels, hw, day, path, bounds, ends=None):
         after = Observation()
-        write_new(apply_raw_changes(table, mods, dels, bounds).observe(after, F.count(F.lit(1)).alias("table_rows")), path)
+        rows = _in_parts(apply_raw_changes(table, mods, dels, bounds), ends, bounds)
+        write_new(rows.observe(after, F.count(F.lit(1)).alias("table_rows")), path, by=UNTIL)
         return WrittenTable(hw, after.get)
 
     return apply_day
@@ -437,7 +485,7 @@ def serving_day_applier(
     All rows are counted while they are written.
     """
 
-    def apply_day(table, mods, dels, hw, day, path, bounds):
+    def apply_day(table, mods, dels, hw, day, path, bounds, ends=None):
         out = apply_serving_day(table, mods, dels, hw, run_ts, admin1, admin2, bounds)
         aside, gone, after = Observation(), Observation(), Observation()
         rows = F.count(F.lit(1))
@@ -447,14 +495,15 @@ def serving_day_applier(
             "table_rows": rows,
             "last_id": F.max("id"),
         }
-        marked = out.table.observe(after, *[c.alias(name) for name, c in counts.items()])
+        marked = _in_parts(out.table, ends, bounds).observe(after, *[c.alias(name) for name, c in counts.items()])
         removed = out.removed.withColumn("feed_date", _day(day)).observe(gone, rows.alias("n"))
         write_together(
             {
-                path: marked.select(*SERVING_COLUMNS),
+                path: marked.drop("change"),
                 store.beside(path, QUARANTINE): out.quarantined.observe(aside, rows.alias("n")),
                 store.beside(path, REMOVED): removed,
-            }
+            },
+            by=UNTIL,
         )
         found = dict(after.get)
         last_id = max(hw or 0, found.pop("last_id") or 0)

@@ -35,7 +35,7 @@ from placesync.plans.sync import (
     DayApplier,
     apply_pending_day,
     day_rows,
-    part_untouched,
+    part_by_day,
     raw_day_applier,
     serving_day_applier,
     start_state,
@@ -141,15 +141,16 @@ class FeedDayBatches:
             days.append(day)
         mods = later.where(F.col("op") == "upsert").select(*PLACE_COLUMNS, "feed_date")
         dels = later.where(F.col("op") == "delete").select("geonameid", "name", "comment", "feed_date")
-        busy_days, untouched = [d for d in days if d in busy], None
+        busy_days, backlog = [d for d in days if d in busy], None
         if len(busy_days) > 1:
             rows = sum(sum(busy[d]) for d in busy_days)
             label = busy_days[0].isoformat() + revision
-            current, untouched = part_untouched(self.store, self.table, current, mods, dels, busy_days, rows, label)
+            backlog = part_by_day(self.store, self.table, current, mods, dels, busy_days, rows, label)
+            current = backlog.address()
         for day in days:
             current, hw = apply_pending_day(
                 self.store, self.feed, self.table, day, current, hw, day_rows(mods, day), day_rows(dels, day),
-                busy.get(day), self.apply_day, revision=revision, untouched=untouched,
+                busy.get(day), self.apply_day, revision=revision, backlog=backlog,
             )
 
 

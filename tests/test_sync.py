@@ -97,6 +97,17 @@ def test_a_backlog_rewrites_untouched_rows_once(spark, small_root):
     assert all(store.read(r["table_path"]).count() == r["table_rows"] for r in days[:3])
 
 
+def test_each_day_of_a_backlog_writes_only_rows_that_it_names(spark, small_root):
+    t, store = Tables(spark, small_root), TableStore(spark, new_work_dir(spark, "named"))
+    changes.daily_sync_serving(spark, small_root, store=store, run_date=dt.date(2026, 3, 14))
+    days = store.state().where("run_date IS NOT NULL").select("last_synced", "table_path", "table_rows").collect()
+    assert len(days) == 3
+    for r in days:
+        named = t.place_changes.where(F.col("feed_date") == F.lit(r["last_synced"])).select("geonameid").distinct()
+        assert store.read(store.parts(r["table_path"])[-1]).count() <= named.count()
+        assert store.read(r["table_path"]).count() == r["table_rows"]
+
+
 def test_missing_ok_skips_the_missing_day(spark, small_root):
     t = Tables(spark, small_root)
     store = TableStore(spark, new_work_dir(spark, "skip"))
