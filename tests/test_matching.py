@@ -7,11 +7,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from placesync.functions.columns import name_trigrams
 from placesync.jobs import matches
 from placesync.operators.nearest import EARTH_RADIUS_KM, nearest_rows
-from placesync.operators.similar import most_similar
+from placesync.operators.similar import BITS, _bits, _only_in, most_similar
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 
@@ -52,6 +53,18 @@ def test_most_similar_equals_all_pairs(spark):
             assert got[i] == (i, city, None, None, None, 0)
 
 
+def test_bits_bound_what_names_share(spark):
+    """The bits may overstate what two invented names share, but never understate it, and tell unlike names apart."""
+    names = ["San Port", "San Portville", "Newberg al-Ön", "Newberg", "x1", "Tolkenheim Junction", "São Paulo", "北京 2"]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").withColumn("ranked", name_trigrams("name"))
+    rows = rows.withColumns({c: _bits("ranked", k) for k, c in enumerate(BITS)})
+    most = F.size("a.ranked") - _only_in("a", "b")
+    pairs = rows.alias("a").crossJoin(rows.alias("b")).select("a.name", "b.name", most).collect()
+    assert len(pairs) == len(names) ** 2
+    over = [most - len(trigrams(a) & trigrams(b)) for a, b, most in pairs]
+    assert min(over) == 0 and sum(over) < len(pairs)
+
+
 def km(a, b):
     x, y = ((math.cos(math.radians(p[0])) * math.cos(math.radians(p[1])), math.cos(math.radians(p[0])) * math.sin(math.radians(p[1])), math.sin(math.radians(p[0]))) for p in (a, b))
     return 2 * EARTH_RADIUS_KM * math.atan2(math.dist(x, y), math.hypot(*(p + q for p, q in zip(x, y))))
