@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placesync.plans.incremental import ARRIVED, DEFAULT_FEED, DEFAULT_LAST_SYNCED, FEED_KINDS
-from placesync.plans.store import TableStore
+from placesync.plans.store import StateRow, TableStore
 from placesync.plans.sync import (
     DayApplier,
     apply_pending_day,
@@ -89,6 +89,10 @@ class FeedDayBatches:
         self.landing = f"{store.root}/_landing"
         self.skipped: list[date] = []
 
+    def start(self) -> StateRow:
+        """Current state of the table; on first use the base table is published for the feed's stored day."""
+        return start_state(self.store, self.feed, self.table, self.base_path, self.state, self.default, self.with_ids)
+
     def _landed_after(self, day: date, batch: DataFrame) -> DataFrame:
         """Landed rows of the feed days after `day`; only those days' folders are listed."""
         folders = [path for path, name in list_folders(batch.sparkSession, self.landing, "feed_date=*") if name > f"feed_date={day}"]
@@ -117,7 +121,7 @@ class FeedDayBatches:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         by_day = batch.withColumn("epoch", F.lit(epoch_id)).write.partitionBy("feed_date", "epoch")
         by_day.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.landing)
-        now = start_state(self.store, self.feed, self.table, self.base_path, self.state, self.default, self.with_ids)
+        now = self.start()
         last, current, hw = now.last_synced, now.table_path, now.max_issued_id
         start = self.store.first_day(self.feed, self.table)
         past = batch.where(F.col("feed_date") <= F.lit(last)).groupBy("feed_date").agg(F.max(F.col("op") != "fetch").alias("data"))
@@ -177,6 +181,8 @@ def start_stream_sync(
     else:
         applier, table, with_ids = raw_day_applier(), "places", False
     batches = FeedDayBatches(store, base_path, state, applier, table, with_ids)
+    # The base table is published at once: Spark runs no batch until a file arrives.
+    batches.start()
     writer = tagged_stream(changes, deletes, fetches).writeStream.foreachBatch(batches).option(
         "checkpointLocation", checkpoint
     )

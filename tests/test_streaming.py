@@ -69,6 +69,17 @@ def test_raw_job_on_folders_of_files_equals_batch(spark, small_root, tmp_path):
     assert final.exceptAll(batch).count() == 0
 
 
+def test_raw_job_before_anything_arrives_gives_the_base_table(spark, small_root, tmp_path):
+    t = Tables(spark, small_root)
+    for name in ("places", "sync_state"):
+        getattr(t, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    for name in ("place_changes", "place_deletes", "feed_days"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    final = streams.stream_sync_raw(spark, str(tmp_path))
+    assert final.count() == t.places.count() > 0
+    assert final.exceptAll(t.places.select(*final.columns)).count() == 0
+
+
 ORDERS = {
     "log first": [("feed_days", None), ("place_deletes", None), ("place_changes", None)],
     "deletes last": [("place_changes", None), ("feed_days", None), ("place_deletes", None)],
