@@ -18,11 +18,13 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +47,16 @@ REMEMBERED_BYTES, SLICE_BYTES = 32 << 20, 2 << 20
 # A word that is one token and never part of another's. Words that hold it are encoded one by one.
 SEPARATOR = "|"
 JOINED_WORDS = 2000
+# Up to here, each letter is one character in upper and lower case, whatever stands next to it.
+PLAIN_CHARACTERS = 0x130
 # Kinds of bytes, and between which of them a word of the vocabulary always ends. "'s" and the like stay together.
-BETWEEN, LETTER, APOSTROPHE, OTHER, NOT_ASCII = range(5)
+BETWEEN, LETTER, APOSTROPHE, OTHER, UNKNOWN = range(5)
 KINDS = np.full(256, OTHER, np.uint8)
-KINDS[BLANK], KINDS[ord("'")], KINDS[128:] = BETWEEN, APOSTROPHE, NOT_ASCII
+KINDS[BLANK], KINDS[ord("'")], KINDS[128:] = BETWEEN, APOSTROPHE, UNKNOWN
 KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
+# The letters from À to ÿ take two bytes: this one, and any other of their range but those of × and ÷.
+LATIN = ord("À") >> 6 | 0xC0
+NO_LETTERS = [ord(c) & 0x3F | 0x80 for c in "×÷"]
 CUTS = np.zeros((5, 5), bool)
 CUTS[LETTER, [APOSTROPHE, OTHER]] = CUTS[OTHER, LETTER] = True
 
@@ -85,9 +92,32 @@ class WordTokenizer:
         self.table = IdTable(self.encode_words, REMEMBERED_BYTES)
         if not json.loads(vocabulary)["model"].get("end_of_word_suffix"):
             raise ValueError("the vocabulary must mark word ends and drop white space")
+        self.added = "|".join(re.escape(t.content) for t in self.library.get_added_tokens_decoder().values())
+        self.spelling = self.letters()
+        self.plain_word = re.compile(f"[{''.join(map(chr, self.spelling))}]+")
+
+    def letters(self) -> dict[int, str]:
+        """How the vocabulary spells each character that never ends a run of letters."""
+        found = {}
+        for c in range(PLAIN_CHARACTERS):
+            pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(f"a{chr(c)}a"))
+            if len(pieces) == 1:
+                found[c] = pieces[0][0][1:-1]
+        return found
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of single words; many of them make one text for the library, with separators in between."""
+        """Ids of single words.
+
+        A run of plain letters goes straight to the library's model, as nothing
+        cuts it. Of other words, many make one text, with separators in between.
+        """
+        tokenize, spelling = self.library.model.tokenize, self.spelling
+        plain = [self.plain_word.fullmatch(w) is not None for w in words]
+        others = iter(self.encode_joined([w for w, p in zip(words, plain) if not p]))
+        return [[t.id for t in tokenize(w.translate(spelling))] if p else next(others) for w, p in zip(words, plain)]
+
+    def encode_joined(self, words: list[str]) -> list[list[int]]:
+        """Ids of words of any kind."""
         (separator,) = self.library.encode(SEPARATOR, add_special_tokens=False).ids
         plain = [w for w in words if SEPARATOR not in w]
         coded = []
@@ -105,19 +135,22 @@ class WordTokenizer:
         data, starts = utf8(texts)
         data = LOWER[data]
         kind = KINDS[data]
+        latin = np.flatnonzero(data == LATIN)
+        latin = latin[~np.isin(data[latin + 1], NO_LETTERS)]
+        kind[latin] = kind[latin + 1] = LETTER
         inside = kind != BETWEEN
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         begins = starts[:-1][starts[:-1] < len(data)]
         first[begins] = inside[begins]
         at = np.flatnonzero(first)
-        # Words of ASCII alone are cut further, where letters meet something else.
+        # Words of known characters alone are cut further, where letters meet something else.
         cut = np.zeros(len(data), bool)
         cut[1:] = CUTS.ravel()[5 * kind[:-1] + kind[1:]]
         inner = np.flatnonzero(cut & ~first)
         if len(at):
-            ascii_only = np.maximum.reduceat(data, at) < 128
-            first[inner[ascii_only[np.searchsorted(at, inner, "right") - 1]]] = True
+            known = np.maximum.reduceat(kind, at) < UNKNOWN
+            first[inner[known[np.searchsorted(at, inner, "right") - 1]]] = True
             at = np.flatnonzero(first)
         # Where words end, what lies between them begins: it gets rows of its own, and is left out.
         first[1:] |= inside[:-1] & ~inside[1:]
@@ -125,10 +158,16 @@ class WordTokenizer:
         offsets = pa.py_buffer(np.append(bounds, len(data)).astype(np.int64))
         parts = pa.LargeStringArray.from_buffers(len(bounds), offsets, pa.py_buffer(data))
         words = parts.filter(pa.array(inside[bounds])).dictionary_encode()
-        ids, word_starts = self.table.take(self.table.rows(words.dictionary.to_pylist())[words.indices.to_numpy()])
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids, word_starts = self.table.take(self.table.rows(distinct)[words.indices.to_numpy()])
         ends = 4 * word_starts[np.searchsorted(at, starts)]
         flat = ids.tobytes()
-        return [flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+        coded = [flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+        # Tokens such as <|endoftext|> are found before anything else, so texts that spell one out are encoded whole.
+        special = pc.match_substring_regex(texts, self.added, ignore_case=True) if self.added else pa.nulls(len(texts), pa.bool_())
+        for i in pc.indices_nonzero(special.fill_null(False)).to_pylist():
+            coded[i] = np.array(self.library.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
+        return coded
 
 
 class Packer:

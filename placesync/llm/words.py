@@ -10,6 +10,8 @@ import pyarrow as pa
 
 # Text that one call should get: its arrays take some 60 times as much.
 SLICE_BYTES = 1 << 20
+# What an `IdTable` takes for a word, besides its letters.
+WORD_BYTES = 150
 # Odd multipliers of the two hash steps (from the splitmix64 generator) and of the polynomials.
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 STEP_BYTE, STEP_WORD = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
@@ -95,8 +97,9 @@ def shingles(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
 class IdTable:
     """Token ids of distinct words: each word is encoded once, and texts are put together from the table's rows.
 
-    What the table remembers takes about `most_bytes`; beyond that it starts
-    anew, with the same results. The rows of `fixed` are always there.
+    What the table remembers takes about `most_bytes`; beyond that it keeps only
+    words that came up again since the last time, or none if those are too many.
+    The results are the same. The rows of `fixed` are always there.
     """
 
     def __init__(self, encode: Callable[[list], list[list[int]]], most_bytes: int, fixed: Sequence[int] = ()):
@@ -107,20 +110,38 @@ class IdTable:
         self.known: dict = {}
         self.ids = np.array(self.fixed, "<u4")
         self.starts = np.arange(len(self.fixed) + 1)
+        self.again = np.zeros(len(self.fixed), bool)
         self.remembered = 0
 
+    def forget_rare(self) -> None:
+        """Keep only the words that were looked up again."""
+        again = self.again
+        kept = [(w, row) for w, row in self.known.items() if again[row]]
+        rows = np.array([*range(len(self.fixed)), *[row for _, row in kept]], np.int64)
+        ids, starts = self.take(rows)
+        self.forget()
+        size = sum(WORD_BYTES + len(w) for w, _ in kept)
+        if 2 * size <= self.most_bytes:
+            self.known = {w: i for i, (w, _) in enumerate(kept, len(self.fixed))}
+            self.ids, self.starts, self.remembered = ids, starts, size
+            self.again = np.zeros(len(rows), bool)
+
     def rows(self, words: list) -> np.ndarray:
         """Each word's row in the table, after encoding the new ones."""
         if self.remembered > self.most_bytes:
-            self.forget()
+            self.forget_rare()
         new = [w for w in words if w not in self.known]
+        before = len(self.again)
         coded = self.encode(new)
         self.known.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new)), strict=True))
         sizes = np.fromiter(map(len, coded), np.int64, len(coded))
         self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), "<u4", int(sizes.sum())))
-        self.remembered += 150 * len(new) + sum(map(len, new))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.remembered += WORD_BYTES * len(new) + sum(map(len, new))
+        rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.again = np.append(self.again, np.zeros(len(new), bool))
+        self.again[rows[rows < before]] = True
+        return rows
 
     def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some rows one after another, and where each row's ids start; the last number is the end."""

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,23 @@ def test_byte_pairs_know_special_tokens():
         assert byte_pairs.ByteCodec(spec).encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_packing_encodes_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    with open(vocabulary("word_bpe_49k.json")) as f:
+        content = f.read()
+    library, tokenizer = Tokenizer.from_str(content), packing.WordTokenizer(content)
+    # So little is remembered that words are forgotten and encoded anew.
+    tokenizer.table.most_bytes = 10_000
+    # Made up for the test: every letter and mark next to others, and special tokens spelled out.
+    texts = [f"a{chr(c)}A {chr(c)}{chr(c)}\u00e9{chr(c)}. l'{chr(c)}'s9 the end" for c in range(0x600)]
+    texts += ["it ends<|endoftext|> here", "<|ENDOFTEXT|>\u4f60", "", None]
+    for at in range(0, len(texts), 100):
+        part = texts[at : at + 100]
+        for text, ids in zip(part, tokenizer.encode(pa.array(part)), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, ascii(text)
+
+
 def test_packing_holds_each_token_once(documents):
     library = tokenizer("word_bpe_49k.json")
     rows = packing.pack(documents, vocabulary("word_bpe_49k.json")).collect()
